@@ -11,22 +11,23 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from creditlens.sources.schema import CREDIT_TABLES
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every floating-point column, in one projection."""
-    cols = []
+    """Replace NaN by NULL in every floating-point column, in one projection
+    (built as SQL text so a wide table costs one call, not one per column)."""
+    exprs = []
     for field in df.schema.fields:
+        q = f"`{field.name}`"
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append(F.nanvl(F.col(field.name), F.lit(None).cast(field.dataType))
-                        .alias(field.name))
+            t = field.dataType.simpleString()
+            exprs.append(f"nanvl({q}, CAST(NULL AS {t})) AS {q}")
         else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+            exprs.append(q)
+    return df.selectExpr(*exprs)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, clean_nan: bool = True) -> DataFrame:

@@ -23,6 +23,7 @@ def local_session(app_name: str = "creditlens", cores: str = "*",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.legacy.javaCharsets", "true")
@@ -39,6 +40,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by
+        # every task, so it is a valid checkpoint folder here (only here).
+        import tempfile
+        value = tempfile.mkdtemp(prefix="creditlens-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, value)
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")

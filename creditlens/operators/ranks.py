@@ -145,3 +145,36 @@ def grouped_median(long_df: DataFrame, group_cols: list[str], value_col: str = "
     big = exact_quantiles(tagged.where(F.col("_gn") > hot_rows).drop("_gn"), g, [0.5],
                           value_col=value_col, buckets=buckets)
     return small.unionByName(big.select(*g, F.col("quantile").alias("median")))
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
+                 buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> DataFrame:
+    """For each row (one per group and distinct ``order_col`` value), the sums
+    of ``sum_cols`` over the group's rows that come strictly before it
+    (``<name>_before``), without ordering a whole group in one task: range
+    buckets from ``percentile_approx`` give per-bucket offsets, and the exact
+    running sum is taken inside each bucket only."""
+    g = list(group_cols)
+    key = F.col(order_col).cast("double")
+    if descending:
+        key = -key
+    base = df.withColumn("_ord", key)
+    single = not g
+    if single:
+        base, g = base.withColumn("_g", F.lit(0)), ["_g"]
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = base.groupBy(*g).agg(F.percentile_approx("_ord", probs, 10000).alias("_splits"))
+    bucketed = base.join(splits, g, "inner").withColumn(
+        "_bucket", F.size(F.filter("_splits", lambda s: s < F.col("_ord")))).drop("_splits")
+    totals = bucketed.groupBy(*g, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    w_off = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*g, "_bucket", *[
+        F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    w_in = (Window.partitionBy(*g, "_bucket").orderBy("_ord")
+            .rowsBetween(Window.unboundedPreceding, -1))
+    out = bucketed.join(offsets, g + ["_bucket"], "inner")
+    for c in sum_cols:
+        out = out.withColumn(f"{c}_before",
+                             F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0)))
+    out = out.drop("_bucket", "_ord", *[f"_o_{c}" for c in sum_cols])
+    return out.drop("_g") if single else out

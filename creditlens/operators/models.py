@@ -16,19 +16,22 @@ LABEL = "target"
 WEIGHT = "_class_weight"
 
 
-def boosted_trees(spec: FeatureSpec, max_iter: int = 30, max_depth: int = 4,
+def boosted_trees(spec: FeatureSpec, max_iter: int = 25, max_depth: int = 3,
                   step_size: float = 0.1, subsampling: float = 0.8, weighted: bool = False,
-                  min_instances: int = 5, seed: int = 42):
-    """Gradient-boosted trees; with ``weighted`` the classes weigh equally."""
+                  min_instances: int = 10, feature_fraction: str = "0.3", seed: int = 42):
+    """Gradient-boosted trees; shallow trees on a share of the features each
+    round keep the model from chasing noise. With ``weighted`` the classes
+    weigh equally."""
     gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter,
                         maxDepth=max_depth, stepSize=step_size, subsamplingRate=subsampling,
-                        maxBins=128, minInstancesPerNode=min_instances, seed=seed)
+                        maxBins=128, minInstancesPerNode=min_instances,
+                        featureSubsetStrategy=feature_fraction, seed=seed)
     if weighted:
         gbt.setWeightCol(WEIGHT)
     return tree_pipeline(spec, gbt)
 
 
-def random_forest(spec: FeatureSpec, num_trees: int = 60, max_depth: int = 8,
+def random_forest(spec: FeatureSpec, num_trees: int = 100, max_depth: int = 6,
                   subsampling: float = 0.8, seed: int = 42):
     rf = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=num_trees,
                                 maxDepth=max_depth, subsamplingRate=subsampling, maxBins=128,
@@ -36,8 +39,8 @@ def random_forest(spec: FeatureSpec, num_trees: int = 60, max_depth: int = 8,
     return tree_pipeline(spec, rf)
 
 
-def logistic_regression(spec: FeatureSpec, c: float = 1.0, l1_ratio: float = 0.0,
-                        n_rows: int | None = None, max_iter: int = 100):
+def logistic_regression(spec: FeatureSpec, c: float = 0.005, l1_ratio: float = 0.0,
+                        n_rows: int | None = None, max_iter: int = 25):
     """L2 (or elastic-net) logistic regression on imputed, scaled and
     one-hot encoded inputs; ``c`` is the inverse penalty per row."""
     reg = 1.0 / (c * max(n_rows or 1, 1))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditlens.functions import clean
 from creditlens.functions.distributions import fisher_p_udf
 from creditlens.operators import stats as S
+from creditlens.operators.concordance import kendall_tau_b
 from creditlens.operators.ranks import exact_quantiles, unpivot_columns
 from creditlens.sources.schema import BUILDING_MEASURES, BUILDING_SUFFIXES
 from creditlens.sources.tables import read_table
@@ -411,6 +412,38 @@ def _family_sql() -> str:
 
 
 FAMILY_CORRELATION_SQL = _family_sql()
+# Suffix pairs compared by rank agreement, in the order reported.
+RANK_PAIRS = [("avg", "mode"), ("avg", "medi"), ("mode", "medi")]
+
+
+def rank_agreement(spark: SparkSession, base_dir: str,
+                   measures: list[str] = BUILDING_MEASURES) -> DataFrame:
+    """Kendall tau-b between the average, mode and median versions of each
+    building measure, on the rows where all three versions are present, with
+    the two-sided normal-approximation p and its Bonferroni adjustment over
+    the measures. One row per (measure, pair), pair named like ``avg-mode``."""
+    t = read_table(spark, base_dir, "application_train")
+    entries, keys = [], []
+    for m in measures:
+        complete = None
+        for s in BUILDING_SUFFIXES:
+            c = F.col(f"{m}_{s}").isNotNull()
+            complete = c if complete is None else complete & c
+        for a, b in RANK_PAIRS:
+            keys.append((m, f"{a}-{b}"))
+            entries.append(F.when(complete, F.struct(
+                F.lit(m).alias("measure"), F.lit(f"{a}-{b}").alias("pair"),
+                F.col(f"{m}_{a}").cast("double").alias("x"),
+                F.col(f"{m}_{b}").cast("double").alias("y"))))
+    long_df = t.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")) \
+        .select("e.*")
+    tau = kendall_tau_b(long_df, ["measure", "pair"])
+    wanted = spark.createDataFrame(keys, "measure string, pair string")
+    return wanted.join(tau, ["measure", "pair"], "left").select(
+        "measure", "pair", "tau_b", "p",
+        F.least(F.lit(1.0), F.col("p") * float(len(measures))).alias("p_adj"))
+
+
 VIF_COLUMNS = ["amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price", "days_birth",
                "ext_source_2", "ext_source_3"]
 

@@ -51,14 +51,15 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
-def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about ``limit`` text bytes, whole rows each."""
+def pieces(batch: pa.RecordBatch, column: str, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``PIECE_BYTES`` text bytes and at most
+    ``rows`` rows, whole rows each."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < len(ends):
         before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
+        to = min(max(at + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right"))), at + rows)
         yield batch.slice(at, to - at)
         at = to
 

@@ -1,4 +1,4 @@
-"""Connected components of a link table by alternating stars.
+"""Connected components by alternating stars, and groups of nodes that share keys.
 
 Each round points every node at the smallest node it can see; minima are
 pre-aggregated and joined back, so a node with very many links is never
@@ -6,6 +6,8 @@ gathered into one task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,37 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         seen = state
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def linked_groups(spark: SparkSession, keyed: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the links between nodes that share a key.
+
+    ``keyed`` has ``key`` and ``node`` (longs); ``confirmed`` keeps the real links of a
+    table of pairs ``a``, ``b``. Nodes are first compared with the smallest node under
+    the key. Only where a key then still holds nodes of different components are
+    these compared with each other, so a large group is never turned into all its
+    pairs, and no link between two components is missed. Returns ``node`` and
+    ``root`` of linked nodes."""
+    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    met = materialize(keyed.join(hubs.select("key", "hub"), "key").distinct(), spark, "met")
+    stars = materialize(met.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+                        .distinct(), spark, "stars")
+    links = materialize(confirmed(stars), spark, "confirmed")
+    roots = connected_components(spark, links)
+    rest = materialize(_across(met, roots).join(stars, ["a", "b"], "left_anti"), spark, "across")
+    if rest.isEmpty():
+        return roots
+    return connected_components(spark, links.unionByName(confirmed(rest)))
+
+
+def _across(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs that share a key but no component yet. The largest component under
+    a key is only paired with the others' members, never with itself."""
+    placed = met.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = placed.groupBy("key", "root").count()
+    mixed = (sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
+                                      F.count("*").alias("roots")).where("roots > 1"))
+    placed = placed.join(mixed.select("key", "main"), "key")
+    others = placed.where("root <> main").select("key", F.col("node").alias("x"), F.col("root").alias("x_root"))
+    pairs = others.join(placed, "key").where("x_root <> root")
+    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()

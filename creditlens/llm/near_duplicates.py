@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm import text_arrays as ta
-from creditlens.llm.components import connected_components
+from creditlens.llm.components import linked_groups
 from creditlens.session import materialize
 
 CHUNKS, WIDTH, BITS = 8, 4, 20
@@ -132,9 +132,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
     keyed = (worded.join(shown, [worded.set_a == shown.set_a, worded.set_b == shown.set_b,
                                  worded.id.eqNullSafe(shown.id), worded.text_key == shown.text_key])
              .select("node", F.explode("keys").alias("key")))
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    met = materialize(keyed.join(hubs.select("key", "hub"), "key").distinct(), spark, "met")
-
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = wanted.join(shown.select("node", "id", "text_key"), "node")
@@ -146,14 +143,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
                 .mapInArrow(_similar(shingle, percent), "a long, b long"))
 
-    stars = materialize(met.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                        .distinct(), spark, "stars")
-    links = materialize(confirmed(stars), spark, "confirmed")
-    roots = connected_components(spark, links)
-
-    rest = materialize(_across(met, roots).join(stars, ["a", "b"], "left_anti"), spark, "across")
-    if not rest.isEmpty():
-        roots = connected_components(spark, links.unionByName(confirmed(rest)))
+    roots = linked_groups(spark, keyed, confirmed)
     groups = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = groups.join(least, "root").select("set_a", "set_b", "component_id")
@@ -163,19 +153,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _across(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a key but no component yet. The largest component under
-    a key is only paired with the others' members, never with itself."""
-    placed = met.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = placed.groupBy("key", "root").count()
-    mixed = (sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
-                                      F.count("*").alias("roots")).where("roots > 1"))
-    placed = placed.join(mixed.select("key", "main"), "key")
-    others = placed.where("root <> main").select("key", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    pairs = others.join(placed, "key").where("x_root <> root")
-    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-
-
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-copies among all documents: four-word shingles, 80 per cent shared."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")

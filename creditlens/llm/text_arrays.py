@@ -15,21 +15,26 @@ import pyarrow.compute as pc
 #: Text bytes handled at once (a longer document is a piece of its own).
 PIECE_BYTES = 1 << 20
 
-_SPACES = [0x20, *range(0x09, 0x0E)]
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _letter_values() -> tuple[np.ndarray, np.ndarray]:
+def _letter_values() -> np.ndarray:
     rng = np.random.default_rng(20_011)
     values = rng.integers(1, 1 << 63, 256, dtype=np.uint64)
     values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    is_word = np.ones(256, bool)
-    is_word[_SPACES] = False
-    return values, is_word
+    return values
 
 
-_LETTERS, _IS_WORD = _letter_values()
+def _bytes(chosen: list[int], value: bool) -> np.ndarray:
+    table = np.full(256, not value)
+    table[chosen] = value
+    return table
+
+
+_LETTERS = _letter_values()
+NOT_SPACE = _bytes([0x20, *range(0x09, 0x0E)], False)
+ALPHANUMERIC = _bytes([b for b in range(0x80) if not chr(b).isalnum()], False)
 _STEPS = np.random.default_rng(20_021).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -73,13 +78,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word ``[^\\x20\\x09-\\x0D]+`` with A-Z lower-cased, and the
-    index of the text that holds it, in text order."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word with A-Z lower-cased, and the index of the text that holds
+    it, in text order. ``letters`` tells which bytes make words: all but white space
+    (``[^\\x20\\x09-\\x0D]+``), or ``ALPHANUMERIC`` to leave punctuation out."""
     n = len(data)
     if not n:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    inside = _IS_WORD[data]
+    inside = letters[data]
     after_word = np.zeros(n, bool)
     after_word[1:] = inside[:-1]
     after_word[offsets[:-1][offsets[:-1] < n]] = False

@@ -115,7 +115,7 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
                      pa.array([own.view(np.int64)], pa.list_(pa.int64()))], ["item", "words", "runs"])
 
     items_table = materialize(
-        benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
+        benchmark.select(F.col(item_col).cast("string").alias("item"), F.lower(item_text_col).alias("text"))
         .mapInArrow(items, "item string, words array<long>, runs array<long>")
         .withColumn("item_no", F.monotonically_increasing_id()), spark, "items")
     seeds = items_table.select("item_no", F.size("words").alias("n_words"), F.explode("runs").alias("run")) \
@@ -149,7 +149,7 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
 
     hits = materialize(
         docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"),
-                    F.col(text_col).alias("text"))
+                    F.lower(text_col).alias("text"))
         .mapInArrow(scan, "id long, text_key long, words array<long>, at array<long>, runs array<long>")
         .withColumn("doc_no", F.monotonically_increasing_id()), spark, "hits")
     # Tiles are `shortest` words long at least, so too few shared runs cannot cover enough.

@@ -99,25 +99,25 @@ def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in ta.pieces(batch, "__text", ROWS):
-                readable = piece["__text"].is_valid().to_numpy(zero_copy_only=False) & \
+            for piece in ta.pieces(batch, text_col, ROWS):
+                readable = piece[text_col].is_valid().to_numpy(zero_copy_only=False) & \
                     piece["__letters"].fill_null(False).to_numpy(zero_copy_only=False)
                 names, scores = np.full(len(piece), UNKNOWN, object), np.zeros(len(piece))
                 if len(sample) and readable.any():
-                    found = kernel(presence(piece["__text"]), landmarks) @ weights
+                    found = kernel(presence(piece[text_col]), landmarks) @ weights
                     best = found.argmax(axis=1)
                     names[readable] = classes[best][readable]
                     scores[readable] = np.clip(found.max(axis=1), 0, 1)[readable]
                 yield pa.RecordBatch.from_arrays(
-                    [c for c, f in zip(piece.columns, piece.schema) if f.name not in ("__text", "__letters")]
+                    [c for c, f in zip(piece.columns, piece.schema) if f.name != "__letters"]
                     + [pa.array(names, pa.string()), pa.array(scores)],
-                    [f.name for f in piece.schema if f.name not in ("__text", "__letters")]
+                    [f.name for f in piece.schema if f.name != "__letters"]
                     + ["lang_pred", "lang_score"])
 
     rest = docs.drop("lang_pred", "lang_score")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema),
                         "lang_pred string", "lang_score double"])
-    return (rest.withColumn("__text", F.col(text_col)).withColumn("__letters", F.col(text_col).rlike(r"\p{L}"))
+    return (rest.withColumn("__letters", F.col(text_col).rlike(r"\p{L}"))
             .mapInArrow(predict, schema))
 
 

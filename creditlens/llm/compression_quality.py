@@ -66,6 +66,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, *, id
     id and ``score``. An empty or null text gets the score
     of empty bytes. Without labels of both kinds every score is the share of 1 (0.5
     without any). Repeated rows are scored alike."""
+    ta.small_batches(spark)
     drawn = bounded_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
                            .where("label in (0, 1)").distinct(), per_label)
     rows = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")

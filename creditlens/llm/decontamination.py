@@ -104,6 +104,7 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
     nothing, and neither do items of fewer than ``shortest`` words. Repeated documents
     and items are matched each. Other columns are not read."""
 
+    ta.small_batches(spark)
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, texts, first, runs, begins = _runs(batch["text"], shortest)

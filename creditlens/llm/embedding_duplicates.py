@@ -84,6 +84,7 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, *, id_col: str
     null or non-finite component link with nothing, nor do vectors of different
     length. Equal vectors, repeated rows too, are one node with a count. Other columns
     are not read."""
+    ta.small_batches(spark)
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     sound = (F.size("vector") > 0) & F.forall("vector", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False))) \
         & F.exists("vector", lambda v: v != 0)

@@ -77,6 +77,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame
     the text is null or has no letter, or where nothing could be learned) and
     ``lang_score`` (0 to 1; 0 with ``und``); columns of ``docs`` with those names are
     replaced. Repeated rows are scored alike."""
+    ta.small_batches(spark)
     drawn = bounded_sample(labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("label")), per_language)
     texts = (labelled.join(F.broadcast(drawn.select("id", "draw").distinct()), F.col(id_col) == F.col("id"))
              .where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))

@@ -118,6 +118,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
     has no shingles and links with nothing. Repeated rows fall in one group. Rows
     without an id take part in linking; a group of only such rows has a null
     ``component_id`` and keeps them. Other columns are not read."""
+    ta.small_batches(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("text_key"))
     summaries = materialize(rows.mapInArrow(

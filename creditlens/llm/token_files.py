@@ -63,6 +63,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer
 
     A null text is empty and gives only the end id. Rows without an id come first;
     repeated ids keep a row each. An empty table gives files without runs."""
+    ta.small_batches(spark)
     dtype = word_tokenizer(tokenizer).dtype.str
     tokens = materialize(tokenize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                                   tokenizer, end_id), spark, "tokens")

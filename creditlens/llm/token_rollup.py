@@ -22,6 +22,7 @@ KEYS = ("source", "lang", "version")
 
 def count_tokens(docs: DataFrame, tokenizer: str, *, text_col: str = "text") -> DataFrame:
     """Replace the text column by ``tokens``, the whole text's token count (null: 0)."""
+    ta.small_batches(docs.sparkSession)
     kept = [f for f in docs.drop("tokens").schema if f.name != text_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

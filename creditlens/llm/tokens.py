@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 
 #: Words kept per worker; later ones are encoded whenever they occur.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 #: ASCII punctuation that ends a word without changing its letters' tokens.
 _TAIL = b".,;:!?|*$%&#)\""
 #: Byte-level models show bytes without a printable Latin-1 character as U+0100 and up, in order.

@@ -103,9 +103,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer
      .mapInArrow(run, _RUNS).write.parquet(f"{path}/runs"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, *, checksums: bool = False) -> DataFrame:
     """Decode a file set: ``id``, ``start`` (tokens of all documents before it) and
-    ``tokens`` (little-endian unsigned 32-bit ids)."""
+    ``tokens`` (little-endian unsigned 32-bit ids), or in their place ``n_tokens`` and
+    ``ids_crc32``, their number and checksum."""
     codes = spark.read.parquet(f"{path}/codes").toPandas()  # bounded by the vocabulary
     lengths = np.zeros(int(codes["token"].max() + 1) if len(codes) else 1, np.int64)
     lengths[codes["token"]] = codes["length"]
@@ -127,13 +128,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 found = codec.decode(batch["bits"][row].as_py(), np.array(batch["checkpoints"][row].as_py()),
                                      int(ends[-1])).astype("<u4").tobytes()
                 first = batch["first"][row].as_py()
-                yield pa.RecordBatch.from_arrays(
-                    [batch["ids"][row].values, pa.array(first + ends - sizes),
-                     pa.array([found[4 * (e - n):4 * e] for e, n in zip(ends, sizes)], pa.binary())],
-                    ["id", "start", "tokens"])
+                tokens = [found[4 * (e - n):4 * e] for e, n in zip(ends, sizes)]
+                known = {"id": batch["ids"][row].values, "start": pa.array(first + ends - sizes)}
+                yield pa.RecordBatch.from_pydict(known | ({
+                    "n_tokens": pa.array(sizes), "ids_crc32": pa.array(map(zlib.crc32, tokens), pa.int64())}
+                    if checksums else {"tokens": pa.array(tokens, pa.binary())}))
 
-    return runs.join(starts, ["part", "run"]).select("ids", "sizes", "bits", "checkpoints", "first") \
-        .mapInArrow(run, "id long, start long, tokens binary")
+    return runs.join(starts, ["part", "run"]).select("ids", "sizes", "bits", "checkpoints", "first").mapInArrow(
+        run, "id long, start long, " + ("n_tokens long, ids_crc32 long" if checksums else "tokens binary"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -141,16 +143,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_i
     from what the files hold, ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
     path = scratch_path(spark, "token-files")
     write_token_files(spark, docs, path, tokenizer, end_id)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = batch["tokens"].to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["start"], pa.array([len(t) // 4 for t in tokens], pa.int64()),
-                 pa.array([zlib.crc32(t) for t in tokens], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_token_files(spark, path).mapInArrow(
-        digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, path, checksums=True).withColumnRenamed("id", "doc_id")
 
 
 def corpus_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

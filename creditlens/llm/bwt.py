@@ -2,8 +2,8 @@
 
 A shard's transform lists, for all suffixes of its strings in sorted order, the
 byte before each. Several shards are merged by refining how their rows interleave:
-once the rows are in order of their first h bytes, one stable pass over the bytes
-before them puts them in order of h + 1. Where the order splits, the common
+once the rows are in order of their first h bytes, one stable pass over the few
+bytes before them puts them in order of that many more. Where the order splits, the common
 prefix ends; rows that never split share the whole depth. No suffix is sorted
 again. Byte 0 ends a string; other bytes are text bytes plus one."""
 
@@ -12,24 +12,33 @@ from __future__ import annotations
 import numpy as np
 
 
+#: Strings of one transform, so that two ranks and a place fit into a 64-bit key.
+MOST_STRINGS = 20_000
+
+
 def transform(strings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The transform of zero-padded rows. Equal suffixes keep the order of their rows."""
+    """The transform of at most MOST_STRINGS zero-padded rows of up to 100 bytes.
+    Equal suffixes keep the order of their rows."""
     n, width = strings.shape
     step = 8
     padded = np.zeros((n, width + step), np.uint8)
     padded[:, :width] = strings
     windows = np.lib.stride_tricks.sliding_window_view(padded, step, axis=1)
-    rank = np.ascontiguousarray(windows).view(">u8").reshape(n, -1).astype(np.uint64)[:, :width + 1]
+    keys = np.ascontiguousarray(windows).view(">u8").reshape(-1).astype(np.uint64)
+    place, bits = np.arange(len(keys), dtype=np.uint64), np.uint64(21)
+    order = np.argsort(keys)
+    ranks = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0).astype(np.uint64)
     while True:
-        order = np.argsort(rank.ravel(), kind="stable")
-        value = rank.ravel()[order]
-        dense = np.empty(n * (width + 1), np.uint64)
-        dense[order] = np.cumsum(np.diff(value, prepend=value[:1]) != 0)
+        rank = np.empty(len(keys), np.uint64)
+        rank[order] = ranks
+        pairs = (rank << bits).reshape(n, -1)
+        if step < width:
+            pairs[:, :-step] |= rank.reshape(n, -1)[:, step:]
+        keys = np.sort((pairs.ravel() << bits) | place)
+        order = (keys & np.uint64((1 << 21) - 1)).astype(np.int64)
         if step >= width:
             break
-        dense = dense.reshape(n, width + 1)
-        rank = dense << np.uint64(32)
-        rank[:, :width + 1 - step] |= dense[:, step:]
+        ranks = np.cumsum(np.diff(keys >> bits, prepend=keys[:1] >> bits) != 0).astype(np.uint64)
         step *= 2
     real = (np.arange(width + 1) <= lengths[:, None]).ravel()[order]
     before = np.zeros((n, width + 1), np.uint8)
@@ -44,23 +53,40 @@ def backward_steps(transformed: np.ndarray) -> np.ndarray:
     return steps
 
 
+def _bytes_before(before: np.ndarray, steps: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row: the ``n`` bytes before its suffix as one number, whether a string
+    begins among them, and the row of the suffix they make longer."""
+    rows, code = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.uint64)
+    begins = np.zeros(len(before), bool)
+    for k in range(n):
+        byte = before[rows]
+        code |= byte.astype(np.uint64) << np.uint64(32 + 8 * k)
+        begins |= byte == 0
+        rows = steps[rows]
+    return code, begins, rows
+
+
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge transforms down to ``depth`` bytes. Returns the backward steps over the
-    rows of all transforms, one after the other, and each row's interval: rows in the
-    same one share their first ``depth`` bytes."""
+    """Merge transforms down to ``depth`` bytes, four at a time. Returns the backward
+    steps over the rows of all transforms, one after the other, and each row's
+    interval: rows in the same one share their first ``depth`` bytes."""
     before = np.concatenate(transforms)
     at, steps = 0, np.empty(len(before), np.int32)
     for t in transforms:
         steps[at:at + len(t)] = backward_steps(t) + at
         at += len(t)
     rows, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
-    for _ in range(depth):
-        byte = before[rows]
-        order = np.argsort(byte, kind="stable")
-        byte, interval, rows = byte[order], interval[order], steps[rows[order]]
-        split = np.ones(len(rows), bool)
-        split[1:] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1]) | (byte[1:] == 0)
-        interval = np.cumsum(split, dtype=np.int32) - 1
+    place = np.arange(len(before), dtype=np.uint64)
+    for n in (depth % 4, 4):
+        code, begins, longer = _bytes_before(before, steps, n)
+        for _ in range(depth // 4 if n == 4 else n > 0):
+            keys = np.sort(code[rows] | place)  # stable: equal bytes keep their places' order
+            order = keys.astype(np.uint32)
+            keys >>= np.uint64(32)
+            rows, interval = rows[order], interval[order]
+            split = begins[rows]
+            split[1:] |= (keys[1:] != keys[:-1]) | (interval[1:] != interval[:-1])
+            rows, interval = longer[rows], np.cumsum(split, dtype=np.int32)
     found = np.empty(len(rows), np.int32)
     found[rows] = interval
     return steps, found

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm import text_arrays as ta
-from creditlens.llm.bwt import merge, transform
+from creditlens.llm.bwt import MOST_STRINGS, merge, transform
 from creditlens.session import materialize
 
 #: Shortest repeated string, length of an anchor, and the text around one that matters.
@@ -131,8 +131,9 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def _send(n_buckets: int):
-    """Repeated surroundings of anchors. Inside a shard, all but the earliest document
-    with a wording are settled at once (bucket -1); the earliest one's goes out."""
+    """Repeated surroundings of anchors. Inside a shard, only the earliest document with
+    a wording sends it out; the others' spans are settled, and travel with the first
+    message."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,21 +151,21 @@ def _send(n_buckets: int):
                 place = low[:, None] + np.arange(WIDTH)
                 strings = np.where(place < high[:, None], shard.data[np.minimum(place, len(shard.data) - 1)] + 1, 0) \
                     .astype(np.uint8)
-                # The earliest document of each wording comes first.
+                # The earliest document with each wording comes first.
                 order = np.lexsort((low, shard.order[text]))
                 _, first, wording = np.unique(strings[order].view(f"V{WIDTH}").ravel(), return_index=True,
                                               return_inverse=True)
-                owner = order[first]
-                later = order[shard.order[text[order]] > shard.order[text[owner[wording]]]]
-                spans = np.column_stack([low[later], high[later]]).astype("<u4")
-                yield _message(-1, number, spans=spans)
-                bucket = ((found[owner] >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64)
+                later = shard.order[text[order]] > shard.order[text[order[first[wording]]]]
+                own, later = order[~later], order[later]
+                bucket = ((found[own] >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64)
                 by = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[by], prepend=-1))
-                for own, b in zip(np.split(owner[by], cuts[1:]), bucket[by][cuts]):
-                    lengths = high[own] - low[own]
-                    yield _message(int(b), number, low[own], lengths, shard.order[text[own]],
-                                   transform(strings[own], lengths))
+                own, bucket = own[by], bucket[by]
+                cuts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.arange(len(own)) % MOST_STRINGS == 0))
+                spans = np.column_stack([low[later], high[later]])
+                for k, part in enumerate(np.split(own, cuts[1:])):
+                    lengths = high[part] - low[part]
+                    yield _message(int(bucket[cuts[k]]), number, low[part], lengths, shard.order[text[part]],
+                                   transform(strings[part], lengths), () if k else spans)
 
     return run
 
@@ -177,13 +178,13 @@ def _message(bucket: int, shard: int, starts=(), lengths=(), docs=(), rows=(), s
                "spans": (spans, "<u4")}
     return pa.RecordBatch.from_pydict(
         {"bucket": pa.array([bucket], pa.int64()), "shard": pa.array([shard], pa.int64())}
-        | {k: pa.array([np.asarray(v, t).tobytes()], pa.binary()) for k, (v, t) in columns.items()})
+        | {k: pa.array([zstandard.compress(np.asarray(v, t).tobytes(), 1)], pa.binary()) for k, (v, t) in columns.items()})
 
 
 def _settle(table: pa.Table) -> pa.Table:
     """Merge a bucket's transforms and tell each shard what earlier documents have."""
-    read = {c: [np.frombuffer(x, t) for x in table[c].to_pylist()]
-            for c, t in (("starts", "<u4"), ("lengths", "u1"), ("docs", "<i8"), ("rows", "u1"))}
+    read = {c: [np.frombuffer(zstandard.decompress(x), t) for x in table[c].to_pylist()]
+            for c, t in (("starts", "<u4"), ("lengths", "u1"), ("docs", "<i8"), ("rows", "u1"), ("spans", "u1"))}
     steps, interval = merge(read["rows"], LENGTH)
     docs, lengths = np.concatenate(read["docs"]), np.concatenate(read["lengths"]).astype(np.int64)
     sizes = [len(d) for d in read["docs"]]
@@ -201,7 +202,8 @@ def _settle(table: pa.Table) -> pa.Table:
     np.minimum.at(earliest, held[string, offset], docs[string])
     flags = (held >= 0) & (earliest[held] < docs[:, None])
     cuts = np.cumsum(sizes)[:-1]
-    out = [_runs(f, s.astype(np.int64)).tobytes() for f, s in zip(np.split(flags, cuts), read["starts"])]
+    out = [settled.tobytes() + _runs(f, s.astype(np.int64)).tobytes()
+           for settled, f, s in zip(read["spans"], np.split(flags, cuts), read["starts"])]
     return pa.table({"shard": table["shard"], "spans": pa.array(out, pa.binary())})
 
 
@@ -242,9 +244,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, *, id_col: st
     questions = shards.mapInArrow(_ask(n_buckets), "bucket long, shard long, hashes binary")
     answers = (questions.groupBy("bucket").applyInArrow(_answer, "shard long, hashes binary")
                .groupBy("shard").agg(F.collect_list("hashes").alias("hashes")))
-    sent = materialize(shards.join(answers, "shard").mapInArrow(_send(n_buckets), _MESSAGE), spark, "passages")
-    settled = (sent.where("bucket >= 0").groupBy("bucket").applyInArrow(_settle, "shard long, spans binary")
-               .unionByName(sent.where("bucket < 0").select("shard", "spans"))
+    settled = (shards.join(answers, "shard").mapInArrow(_send(n_buckets), _MESSAGE)
+               .groupBy("bucket").applyInArrow(_settle, "shard long, spans binary")
                .groupBy("shard").agg(F.collect_list("spans").alias("spans")))
     return (shards.join(settled, "shard", "left").select("ids", "ends", "packed", "spans")
             .mapInArrow(_digest, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -53,40 +53,40 @@ def backward_steps(transformed: np.ndarray) -> np.ndarray:
     return steps
 
 
-def _bytes_before(before: np.ndarray, steps: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row: the ``n`` bytes before its suffix as one number, whether a string
-    begins among them, and the row of the suffix they make longer."""
-    rows, code = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.uint64)
-    begins = np.zeros(len(before), bool)
-    for k in range(n):
-        byte = before[rows]
-        code |= byte.astype(np.uint64) << np.uint64(32 + 8 * k)
-        begins |= byte == 0
-        rows = steps[rows]
-    return code, begins, rows
-
-
-def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge transforms down to ``depth`` bytes, four at a time. Returns the backward
-    steps over the rows of all transforms, one after the other, and each row's
-    interval: rows in the same one share their first ``depth`` bytes."""
+def merge(transforms: list[np.ndarray], lengths: list[np.ndarray], depth: int) -> np.ndarray:
+    """Merge transforms of strings of the given lengths down to ``depth`` bytes, four at
+    a time. Returns strings x offsets: the interval of the suffix from that offset, -1
+    where it is shorter than ``depth``. Suffixes in one interval share ``depth`` bytes."""
     before = np.concatenate(transforms)
-    at, steps = 0, np.empty(len(before), np.int32)
-    for t in transforms:
-        steps[at:at + len(t)] = backward_steps(t) + at
-        at += len(t)
-    rows, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
-    place = np.arange(len(before), dtype=np.uint64)
+    starts = np.cumsum([0, *map(len, transforms)])[:-1]
+    steps = np.concatenate([backward_steps(t) + np.int32(at) for t, at in zip(transforms, starts)])
+    # A transform begins with its strings' ends, in their order. Only suffixes that can
+    # still grow by `depth` bytes take part.
+    row = np.concatenate([at + np.arange(len(n)) for n, at in zip(lengths, starts)])
+    spare = np.concatenate(lengths).astype(np.int64) - depth
+    out = np.full((len(spare), max(0, int(spare.max(initial=-1))) + 1), -1, np.int32)
+    rows, cells = [], []
+    for size in range(out.shape[1]):
+        live = np.flatnonzero(spare >= size)
+        rows.append(row[live])
+        cells.append(live * out.shape[1] + spare[live] - size)
+        row = steps[row]
+    rows, cells = np.concatenate(rows), np.concatenate(cells)
+    order = np.argsort(rows)
+    rows, cells, interval = rows[order], cells[order], np.zeros(len(rows), np.int32)
+    place = np.arange(len(rows), dtype=np.uint64)
     for n in (depth % 4, 4):
-        code, begins, longer = _bytes_before(before, steps, n)
+        code, longer = np.zeros(len(before), np.uint64), np.arange(len(before), dtype=np.int32)
+        for k in range(n):
+            code |= before[longer].astype(np.uint64) << np.uint64(32 + 8 * k)
+            longer = steps[longer]
         for _ in range(depth // 4 if n == 4 else n > 0):
             keys = np.sort(code[rows] | place)  # stable: equal bytes keep their places' order
             order = keys.astype(np.uint32)
             keys >>= np.uint64(32)
-            rows, interval = rows[order], interval[order]
-            split = begins[rows]
-            split[1:] |= (keys[1:] != keys[:-1]) | (interval[1:] != interval[:-1])
-            rows, interval = longer[rows], np.cumsum(split, dtype=np.int32)
-    found = np.empty(len(rows), np.int32)
-    found[rows] = interval
-    return steps, found
+            rows, cells, interval = longer[rows[order]], cells[order], interval[order]
+            split = np.ones(len(rows), bool)
+            split[1:] = (keys[1:] != keys[:-1]) | (interval[1:] != interval[:-1])
+            interval = np.cumsum(split, dtype=np.int32)
+    out.ravel()[cells] = interval
+    return out

@@ -43,7 +43,19 @@ def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of all anchors in texts that lie end to end."""
+    """Places and hashes of all anchors in texts that lie end to end, found in pieces
+    of whole texts that keep the work arrays small."""
+    found, begin = [], 0
+    while begin < len(data):
+        within = ends[(ends > begin) & (ends <= begin + ta.PIECE_BYTES)]
+        end = int(within[-1] if len(within) else ends[ends > begin][0])
+        at, hashes = _anchors(data[begin:end], ends[(ends > begin) & (ends <= end)] - begin)
+        found.append((at + begin, hashes))
+        begin = end
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
+
+
+def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     power, inverse = ta.powers(len(data))
@@ -148,9 +160,9 @@ def _send(n_buckets: int):
                 text = np.searchsorted(shard.ends, at, "right")
                 low = np.maximum(at - AROUND, np.append(0, shard.ends)[text])
                 high = np.minimum(at + GRAM + AROUND, shard.ends[text])
-                place = low[:, None] + np.arange(WIDTH)
-                strings = np.where(place < high[:, None], shard.data[np.minimum(place, len(shard.data) - 1)] + 1, 0) \
-                    .astype(np.uint8)
+                padded = np.append(shard.data + np.uint8(1), np.zeros(WIDTH, np.uint8))
+                strings = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[low]
+                strings[np.arange(WIDTH) >= (high - low)[:, None]] = 0
                 # The earliest document with each wording comes first.
                 order = np.lexsort((low, shard.order[text]))
                 _, first, wording = np.unique(strings[order].view(f"V{WIDTH}").ravel(), return_index=True,
@@ -185,22 +197,13 @@ def _settle(table: pa.Table) -> pa.Table:
     """Merge a bucket's transforms and tell each shard what earlier documents have."""
     read = {c: [np.frombuffer(zstandard.decompress(x), t) for x in table[c].to_pylist()]
             for c, t in (("starts", "<u4"), ("lengths", "u1"), ("docs", "<i8"), ("rows", "u1"), ("spans", "u1"))}
-    steps, interval = merge(read["rows"], LENGTH)
-    docs, lengths = np.concatenate(read["docs"]), np.concatenate(read["lengths"]).astype(np.int64)
-    sizes = [len(d) for d in read["docs"]]
-    offsets = np.cumsum([0, *(len(r) for r in read["rows"])])[:-1]
-    # A transform begins with its strings' ends, in their order; from there, step back.
-    row = np.concatenate([o + np.arange(n) for o, n in zip(offsets, sizes)])
-    held = np.full((len(docs), WIDTH - LENGTH + 1), -1, np.int32)
-    for back in range(1, WIDTH + 1):
-        live = lengths >= back
-        row[live] = steps[row[live]]
-        here = live & (back >= LENGTH)
-        held[here, (lengths - back)[here]] = interval[row[here]]
-    earliest = np.full(int(interval.max(initial=0)) + 1, np.iinfo(np.int64).max)
+    held = merge(read["rows"], read["lengths"], LENGTH)
+    docs = np.concatenate(read["docs"])
+    earliest = np.full(int(held.max(initial=0)) + 1, np.iinfo(np.int64).max)
     string, offset = np.nonzero(held >= 0)
     np.minimum.at(earliest, held[string, offset], docs[string])
     flags = (held >= 0) & (earliest[held] < docs[:, None])
+    sizes = [len(d) for d in read["docs"]]
     cuts = np.cumsum(sizes)[:-1]
     out = [settled.tobytes() + _runs(f, s.astype(np.int64)).tobytes()
            for settled, f, s in zip(read["spans"], np.split(flags, cuts), read["starts"])]

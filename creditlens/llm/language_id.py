@@ -78,10 +78,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame
     ``lang_score`` (0 to 1; 0 with ``und``); columns of ``docs`` with those names are
     replaced. Repeated rows are scored alike."""
     ta.small_batches(spark)
-    drawn = bounded_sample(labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("label")), per_language)
-    texts = (labelled.join(F.broadcast(drawn.select("id", "draw").distinct()), F.col(id_col) == F.col("id"))
-             .where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-             .select("draw", F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    known = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("label"), F.col(text_col).alias("text"))
+    drawn = bounded_sample(known.select("id", "label"), per_language).select("id", "draw").distinct()
+    texts = (known.join(F.broadcast(drawn), "id").where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+             .select("draw", F.col("label").alias("lang"), "text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,19 @@ from creditlens.operators.prepare import FeatureSpec, linear_pipeline, tree_pipe
 
 LABEL = "target"
 WEIGHT = "_class_weight"
+#: Bins for numeric columns.
+MIN_BINS = 64
 
 
-def boosted_trees(spec: FeatureSpec, max_iter: int = 25, max_depth: int = 3,
+def boosted_trees(spec: FeatureSpec, max_iter: int = 50, max_depth: int = 2,
                   step_size: float = 0.1, subsampling: float = 0.8, weighted: bool = False,
-                  min_instances: int = 10, feature_fraction: str = "0.3", seed: int = 42):
+                  min_instances: int = 30, feature_fraction: str = "0.3", seed: int = 42):
     """Gradient-boosted trees; shallow trees on a share of the features each
     round keep the model from chasing noise. With ``weighted`` the classes
     weigh equally."""
     gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter,
                         maxDepth=max_depth, stepSize=step_size, subsamplingRate=subsampling,
-                        maxBins=128, minInstancesPerNode=min_instances,
+                        minInstancesPerNode=min_instances,
                         featureSubsetStrategy=feature_fraction, seed=seed)
     if weighted:
         gbt.setWeightCol(WEIGHT)
@@ -34,7 +37,7 @@ def boosted_trees(spec: FeatureSpec, max_iter: int = 25, max_depth: int = 3,
 def random_forest(spec: FeatureSpec, num_trees: int = 100, max_depth: int = 6,
                   subsampling: float = 0.8, seed: int = 42):
     rf = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=num_trees,
-                                maxDepth=max_depth, subsamplingRate=subsampling, maxBins=128,
+                                maxDepth=max_depth, subsamplingRate=subsampling,
                                 featureSubsetStrategy="sqrt", seed=seed)
     return tree_pipeline(spec, rf)
 
@@ -62,8 +65,16 @@ def with_class_weights(train: DataFrame) -> DataFrame:
 
 
 def fit(pipeline, train: DataFrame) -> PipelineModel:
-    return pipeline.fit(train.where(F.col(LABEL).isNotNull())
-                        .withColumn(LABEL, F.col(LABEL).cast("double")))
+    """Fit on the labelled rows. Trees get as many bins as the widest category
+    column needs: its values and one place for unknown ones."""
+    rows = train.where(F.col(LABEL).isNotNull()).withColumn(LABEL, F.col(LABEL).cast("double"))
+    stages = pipeline.getStages()
+    texts = [c for s in stages if isinstance(s, StringIndexer) for c in s.getInputCols()]
+    if texts and stages[-1].hasParam("maxBins"):
+        # The sketch may count too few by a few per cent, so a tenth is added.
+        widest = max(rows.agg(*[F.approx_count_distinct(c, 0.02) for c in texts]).first())
+        stages[-1].setMaxBins(max(MIN_BINS, int(widest * 1.1) + 3))
+    return pipeline.fit(rows)
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, keep: list[str],

@@ -145,7 +145,7 @@ def linear_prep_stages(spec: FeatureSpec) -> list:
                                     handleInvalid="keep", stringOrderType="alphabetAsc"))
         stages.append(OneHotEncoder(inputCols=[f"{c}__i" for c in spec.categorical],
                                     outputCols=[f"{c}__o" for c in spec.categorical],
-                                    dropLast=True, handleInvalid="keep"))
+                                    dropLast=True))  # the last index is the unknown one
         inputs += [f"{c}__o" for c in spec.categorical]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     return stages

@@ -71,15 +71,16 @@ def rank_sum_table(long_df: DataFrame, group_cols: list[str], label_col: str = "
 def mann_whitney_table(long_df: DataFrame, feature_col: str = "column_name",
                        label_col: str = "target") -> DataFrame:
     """U of the label-1 group and the two-sided normal-approximation p with
-    tie and continuity corrections, per feature."""
+    tie and continuity corrections, per feature; p is 1 where U is its mean or
+    the values do not vary."""
     t = rank_sum_table(long_df, [feature_col], label_col)
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     n = n1 + n2
     u1 = F.col("r1") - n1 * (n1 + 1) / 2
     mu = n1 * n2 / 2
-    sigma = F.sqrt(n1 * n2 / 12 * ((n + 1) - F.col("ties") / (n * (n - 1))))
+    sigma = F.sqrt(n1 * n2 / 12 * ((n + 1) - F.try_divide(F.col("ties").cast("double"), n * (n - 1))))
     u = F.greatest(u1, n1 * n2 - u1)
-    z = F.try_divide(u - mu - F.lit(0.5), sigma)
+    z = F.try_divide(F.greatest(u - mu - F.lit(0.5), F.lit(0.0)), sigma)
     return t.select(feature_col, u1.alias("u"), z.alias("_z")).select(
         feature_col, "u",
         F.when(F.col("_z").isNull(), F.lit(1.0)).otherwise(
@@ -116,7 +117,7 @@ def kruskal_table(long_df: DataFrame, feature_col: str, group_col: str,
         F.sum(F.col("rj") * F.col("rj") / F.col("nj")).alias("s"),
         F.count(F.lit(1)).alias("k")).join(ties, feature_col)
     n = F.col("n")
-    denom = F.lit(1.0) - F.col("ties") / (n * n * n - n)
+    denom = F.lit(1.0) - F.try_divide(F.col("ties").cast("double"), n * n * n - n)
     hval = F.when(denom > 1e-12,
                   (F.lit(12.0) / (n * (n + 1)) * F.col("s") - 3 * (n + 1)) / denom)
     return h.select(feature_col, hval.alias("h"), (F.col("k") - 1).alias("dof")).select(

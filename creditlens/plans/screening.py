@@ -81,17 +81,18 @@ WINSORIZE_SQL = _clip_sql(WINSORIZE_COLUMNS, 0.01, 0.99, 0)
 
 
 def numeric_summary(spark: SparkSession, base_dir: str, columns: list[str] = NUMERIC) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of each column."""
+    """Count, mean, sample std, min, quartiles and max of each column; a column
+    without values has a count of 0 and nulls."""
     df = _train(spark, base_dir, columns, ())
-    long_df = unpivot_columns(df, columns).where(F.col("value").isNotNull())
+    long_df = unpivot_columns(df, columns)
     moments = long_df.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     q = exact_quantiles(long_df, ["column_name"], [0.25, 0.5, 0.75]).groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(n)
           for p, n in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]])
-    return moments.join(q, "column_name").select("column_name", "n", "mean", "std", "min",
+    return moments.join(q, "column_name", "left").select("column_name", "n", "mean", "std", "min",
                                                   "q25", "q50", "q75", "max")
 
 

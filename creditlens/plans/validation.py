@@ -1,7 +1,7 @@
 """Validation, tuning and explanation of default classifiers.
 
-Fits run one after another on the driver's loop (each fit is a distributed
-job over a persisted training set); all scoring and metrics are DataFrame
+A few fits run side by side, each a distributed job over a stored training set,
+so that short jobs do not wait for each other; all scoring and metrics are DataFrame
 aggregates grouped by fold, model, trial or permutation, so one job
 evaluates many of them at once."""
 
@@ -10,7 +10,10 @@ from __future__ import annotations
 import json
 import random
 import time
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +23,10 @@ from creditlens.operators import models as Mo
 from creditlens.operators import split as Sp
 from creditlens.operators.prepare import FeatureSpec
 from creditlens.plans.modeling import KEY, LABEL, application_frame, application_spec, drop_empty
-from creditlens.session import checkpoint_dir
+from creditlens.session import checkpoint_dir, materialize
+
+#: Model fits that share the cluster.
+FITS_AT_ONCE = 5
 
 MODEL_FACTORIES = {
     "boosted_trees": lambda spec, n: Mo.boosted_trees(spec),
@@ -51,17 +57,25 @@ def fold_predictions(train: DataFrame, spec: FeatureSpec, factory, k: int = 5,
                      seed: int = 42) -> DataFrame:
     """One held-out probability per row: each fold scored by the model fitted
     on the other folds (preparation fitted inside each fold)."""
-    folded = Sp.stratified_folds(train, LABEL, KEY, k, seed).cache()
-    parts = []
-    for f in range(k):
+    folded = materialize(Sp.stratified_folds(train, LABEL, KEY, k, seed), train.sparkSession, "folds")
+
+    def held_out(f: int) -> DataFrame:
         fit_rows = folded.where(F.col("fold") != f)
         model = Mo.fit(factory(spec, fit_rows.count()), fit_rows)
-        parts.append(Mo.positive_probability(model, folded.where(F.col("fold") == f),
-                                             [KEY, "fold", LABEL]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return Mo.positive_probability(model, folded.where(F.col("fold") == f), [KEY, "fold", LABEL])
+
+    return _written(side_by_side(held_out, range(k)), "fold_predictions")
+
+
+def side_by_side(work, items) -> list:
+    """Results of ``work`` for each item, with the Spark jobs of a few at a time."""
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(inheritable_thread_target(work), items)
+
+
+def _written(parts: list[DataFrame], name: str) -> DataFrame:
+    """The union of the parts, written once so that metrics do not score again."""
+    return materialize(reduce(DataFrame.unionByName, parts), parts[0].sparkSession, name)
 
 
 def fold_metrics(preds: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -105,24 +119,22 @@ def _knn_fold_predictions(spark, train: DataFrame, k_folds: int = 5, seed: int =
     from creditlens.operators import prepare as P
     from creditlens.operators.neighbors import knn
     from creditlens.plans.modeling import KNN_FEATURES
-    folded = Sp.stratified_folds(train, LABEL, KEY, k_folds, seed).cache()
-    parts = []
-    for f in range(k_folds):
+    folded = materialize(Sp.stratified_folds(train, LABEL, KEY, k_folds, seed)
+                         .select(KEY, LABEL, "fold", *KNN_FEATURES), spark, "folds")
+
+    def held_out(f: int) -> DataFrame:
         fit_rows = folded.where(F.col("fold") != f)
-        held = folded.where(F.col("fold") == f)
         med = P.fit_medians(fit_rows, KNN_FEATURES)
-        tr = P.apply_fills(fit_rows.select(KEY, LABEL, *KNN_FEATURES), med, [KEY, LABEL])
-        te = P.apply_fills(held.select(KEY, LABEL, *KNN_FEATURES), med, [KEY, LABEL])
+        tr = P.apply_fills(fit_rows, med, [KEY, LABEL])
+        te = P.apply_fills(folded.where(F.col("fold") == f), med, [KEY, LABEL])
         sc = P.fit_scaler(tr, KNN_FEATURES)
         tr, te = P.apply_scaler(tr, sc, [KEY, LABEL]), P.apply_scaler(te, sc, [KEY, LABEL])
         nn = knn(te, tr.withColumnRenamed(KEY, "ref_id"), KEY, "ref_id", KNN_FEATURES, 5)
         votes = nn.join(tr.select(F.col(KEY).alias("ref_id"), F.col(LABEL).alias("_y")), "ref_id") \
             .groupBy(KEY).agg(F.avg(F.col("_y").cast("double")).alias("probability"))
-        parts.append(te.select(KEY, LABEL).join(votes, KEY).withColumn("fold", F.lit(f)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return te.select(KEY, LABEL).join(votes, KEY).withColumn("fold", F.lit(f))
+
+    return _written(side_by_side(held_out, range(k_folds)), "fold_predictions")
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -130,9 +142,8 @@ def model_leaderboard(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
     classifiers on shared folds, with duration and any failure, ranked by
     accuracy."""
     train, spec = labelled(spark, base_dir)
-    train = train.cache()
+    train = materialize(train, spark, "labelled")
     rows = []
-    scored = []
     for name in ["boosted_trees", "random_forest", "logistic_regression", "knn_classify"]:
         t0 = time.time()
         try:
@@ -146,7 +157,6 @@ def model_leaderboard(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
             rows.append((name, m["accuracy"], m["roc_auc"], m["f1_macro"], time.time() - t0, None))
         except Exception as exc:
             rows.append((name, None, None, None, time.time() - t0, f"{type(exc).__name__}: {exc}"[:500]))
-    del scored
     out = spark.createDataFrame(rows, "model string, accuracy double, roc_auc double, "
                                       "f1_macro double, seconds double, error string")
     from pyspark.sql import Window
@@ -161,7 +171,6 @@ def _family_matrix(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[
     roll-ups attached, and the feature families over them."""
     from creditlens.operators.aggregate import aggregate_children
     from creditlens.plans.features import bureau_child, previous_children
-    from creditlens.session import materialize
     from creditlens.sources.schema import BUILDING_CATEGORICAL, BUILDING_NUMERIC
     train, spec = labelled(spark, base_dir)
     prev = {c.name: c for c in previous_children(spark, base_dir)}
@@ -194,20 +203,18 @@ def feature_set_ablation(spark: SparkSession, base_dir: str, k: int = 5) -> Data
     """Five-fold ROC AUC with each family added to the base application
     columns or removed from the full set, and the change against the full set."""
     matrix, fams = _family_matrix(spark, base_dir)
-
-    def quick(spec, n):
-        return Mo.boosted_trees(spec, max_iter=10)
-
     sets = {("full", "all"): _merge(list(fams.values()))}
     for fam in fams:
         sets[(fam, "added")] = _merge([fams["base"]] + ([] if fam == "base" else [fams[fam]]))
         sets[(fam, "removed")] = _merge([s for f, s in fams.items() if f != fam])
-    rows = []
-    for (fam, action), spec in sets.items():
-        preds = fold_predictions(matrix, spec, quick, k)
+
+    def measured(change: tuple) -> tuple:
+        preds = fold_predictions(matrix, sets[change], MODEL_FACTORIES["boosted_trees"], k)
         m = M.auc_by_group(preds, "probability", LABEL, ["fold"]).agg(
             F.avg("roc_auc").alias("m"), F.stddev_pop("roc_auc").alias("s")).first()
-        rows.append((fam, action, m["m"], m["s"]))
+        return *change, m["m"], m["s"]
+
+    rows = side_by_side(measured, list(sets))
     full = [r for r in rows if r[0] == "full"][0][2]
     out = [(f, a, m, s, m - full) for f, a, m, s in rows if f != "full"]
     return spark.createDataFrame(out, "family string, action string, auc_mean double, "

@@ -8,9 +8,11 @@ it stopped: no file is scored twice or skipped."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.plans.scoring import application_model, check_columns, score
+from creditlens.plans.scoring import application_model, application_model_dir, check_columns, score
 from creditlens.session import checkpoint_dir
 
 
@@ -50,10 +52,12 @@ def stream_score(spark: SparkSession, base_dir: str, sink_dir: str | None = None
                  checkpoint: str | None = None) -> DataFrame:
     """Stream the test applications through the saved model until every
     available file is processed, then return everything the sink holds."""
-    model, spec = application_model(spark, base_dir)
-    root = checkpoint_dir(spark)
-    sink = sink_dir or f"{root}/stream_scores/output"
-    ckpt = checkpoint or f"{root}/stream_scores/checkpoint"
+    model_dir = application_model_dir(spark, base_dir)
+    model, spec = application_model(spark, base_dir, model_dir)
+    # Sink and progress belong to one input folder and one model.
+    source = hashlib.sha256("\n".join([base_dir.rstrip("/"), model_dir]).encode()).hexdigest()[:16]
+    root = f"{checkpoint_dir(spark)}/stream_scores/{source}"
+    sink, ckpt = sink_dir or f"{root}/output", checkpoint or f"{root}/checkpoint"
     query = start_scoring_stream(spark, base_dir, "application_test.parquet", model, spec, sink, ckpt)
     query.awaitTermination()
     return spark.read.parquet(sink)

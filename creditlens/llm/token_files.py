@@ -24,7 +24,7 @@ from creditlens.llm.tokens import word_tokenizer
 from creditlens.session import materialize, scratch_path
 
 #: Tokens of a run, about; a longer document is a run of its own.
-RUN_TOKENS = 1 << 20
+RUN_TOKENS = 1 << 18
 
 _RUNS = "part int, run int, ids array<long>, sizes array<long>, bits binary, checkpoints array<long>"
 
@@ -46,6 +46,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 def _token_counts(tokens: DataFrame, dtype: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokenizer.cache_clear()  # this worker's memory is needed for other work now
         total = np.zeros(0, np.int64)
         for batch in batches:
             seen = np.bincount(np.frombuffer(b"".join(batch["tokens"].to_pylist()), dtype), minlength=len(total))
@@ -77,6 +78,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer
     lengths[counts["token"]] = counts["length"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokenizer.cache_clear()
         codec, part, n = Codec(lengths), TaskContext.get().partitionId(), 0
         ids, held, size = [], [], 0
 
@@ -120,6 +122,7 @@ def read_token_files(spark: SparkSession, path: str, *, checksums: bool = False)
               .select("part", "run", (F.col("before") + F.col("inside")).alias("first")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokenizer.cache_clear()
         codec = Codec(lengths)
         for batch in batches:
             for row in range(len(batch)):

@@ -43,12 +43,16 @@ def random_forest(spec: FeatureSpec, num_trees: int = 100, max_depth: int = 6,
 
 
 def logistic_regression(spec: FeatureSpec, c: float = 0.005, l1_ratio: float = 0.0,
-                        n_rows: int | None = None, max_iter: int = 25):
+                        n_rows: int | None = None, max_iter: int = 25,
+                        weighted: bool = False):
     """L2 (or elastic-net) logistic regression on imputed, scaled and
-    one-hot encoded inputs; ``c`` is the inverse penalty per row."""
+    one-hot encoded inputs; ``c`` is the inverse penalty per row. With
+    ``weighted`` the classes weigh equally."""
     reg = 1.0 / (c * max(n_rows or 1, 1))
     lr = LogisticRegression(labelCol=LABEL, featuresCol="features", regParam=reg,
                             elasticNetParam=l1_ratio, standardization=False, maxIter=max_iter)
+    if weighted:
+        lr.setWeightCol(WEIGHT)
     return linear_pipeline(spec, lr)
 
 

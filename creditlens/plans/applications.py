@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import clean
+from creditlens.operators.aggregate import count_grid
 from creditlens.sources.schema import (APPLICATION_CATEGORICAL, APPLICATION_TRAIN_TYPES,
                                       BUILDING_MEASURES)
 from creditlens.sources.tables import read_table
@@ -282,3 +283,29 @@ SELECT column_name, value,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY value COLLATE "binary") - 1 AS BIGINT) AS idx
 FROM v
 """
+
+FACETED_COLUMNS = ["name_education_type", "name_family_status", "name_housing_type", "name_income_type"]
+
+
+def faceted_category_counts(spark: SparkSession, base_dir: str,
+                            columns: list[str] = FACETED_COLUMNS) -> DataFrame:
+    """Applications by category and label, side by side for each contract type;
+    combinations without applications count 0."""
+    t = read_table(spark, base_dir, "application_train").withColumnRenamed("name_contract_type", "facet")
+    cells = _stack_values(t, columns, ["facet", "target"]).withColumnRenamed("value", "category")
+    return (count_grid(cells, ["column_name", "category"], ["facet", "target"])
+            .where(F.col("category").isNotNull()).select("column_name", "facet", "category", "target", "n"))
+
+
+def _faceted_category_counts_sql() -> str:
+    parts = [f"""SELECT '{c}' AS column_name, f.facet, v.category, l.target, count(a.sk_id_curr) AS n
+FROM (SELECT DISTINCT name_contract_type AS facet FROM application_train) f
+CROSS JOIN (SELECT DISTINCT {c} AS category FROM application_train) v
+CROSS JOIN (SELECT DISTINCT target FROM application_train) l
+LEFT JOIN application_train a ON a.name_contract_type = f.facet AND a.{c} = v.category AND a.target = l.target
+WHERE f.facet IS NOT NULL AND v.category IS NOT NULL AND l.target IS NOT NULL
+GROUP BY ALL""" for c in FACETED_COLUMNS]
+    return "\nUNION ALL\n".join(parts)
+
+
+FACETED_CATEGORY_COUNTS_SQL = _faceted_category_counts_sql()

@@ -324,3 +324,28 @@ cc AS (SELECT actual_state, predicted_state, CAST(count(*) AS BIGINT) AS n
        FROM pred WHERE predicted_state IS NOT NULL GROUP BY actual_state, predicted_state)
 SELECT actual_state, predicted_state, n, n / sum(n) OVER (PARTITION BY actual_state) AS share
 FROM cc"""
+
+
+def state_sequence_preview(spark: SparkSession, base_dir: str, rows: int = 100) -> DataFrame:
+    """The first monthly status rows in the order of the credit id's digits, then
+    month and status, each with the state that follows it in the same credit.
+
+    One row more than shown is taken, since it may follow the last one."""
+    order = [F.col(seq.CREDIT).cast("string").alias(seq.CREDIT), seq.MONTH, "status"]
+    first = (read_table(spark, base_dir, "bureau_balance").select(*order)
+             .orderBy(seq.CREDIT, seq.MONTH, "status").limit(rows + 1))
+    by_place = Window.orderBy(seq.CREDIT, seq.MONTH, "status")
+    follows = F.lead(seq.CREDIT).over(by_place) == F.col(seq.CREDIT)
+    return first.select(
+        F.row_number().over(by_place).cast("bigint").alias("position"), seq.CREDIT, seq.MONTH, "status",
+        F.when(follows, F.lead("status").over(by_place)).alias("next_status"),
+    ).where(F.col("position") <= rows)
+
+
+STATE_SEQUENCE_PREVIEW_SQL = """
+WITH r AS (SELECT CAST(sk_id_bureau AS VARCHAR) AS sk_id_bureau, months_balance, status FROM bureau_balance)
+SELECT row_number() OVER (ORDER BY sk_id_bureau, months_balance, status) AS position,
+       sk_id_bureau, months_balance, status,
+       lead(status) OVER (PARTITION BY sk_id_bureau ORDER BY months_balance, status) AS next_status
+FROM r ORDER BY position LIMIT 100
+"""

@@ -8,9 +8,9 @@ SQL NULL on load; every later aggregate then ignores it like any null.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from creditlens.sources.schema import CREDIT_TABLES
@@ -41,28 +41,39 @@ def read_tables(spark: SparkSession, base_dir: str, names=None) -> dict[str, Dat
     return {n: read_table(spark, base_dir, n) for n in (names or CREDIT_TABLES)}
 
 
+# Windows-1252 is Latin-1 with printable characters in place of the controls 0x80 to 0x9F.
+LATIN1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+WINDOWS_CHARACTERS = bytes(range(0x80, 0xA0)).decode("cp1252", "replace")
+
+
+def csv_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Paths of a folder's CSV files by table name, on any storage Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    paths = [f.getPath() for f in files]
+    return {p.getName()[:-4]: p.toString() for p in paths if p.getName().lower().endswith(".csv")}
+
+
 def read_csv_catalog(spark: SparkSession, data_dir: str, tables=None,
-                     schemas: dict[str, StructType] | None = None,
-                     encoding: str = "windows-1252") -> dict[str, DataFrame]:
-    """Load all, or the named, CSV files of a folder as DataFrames.
-
-    Names may be given with or without ``.csv``. Source files use the
-    Windows-1252 code page, which needs ``spark.sql.legacy.javaCharsets``.
-    Raises when no file matches."""
-    present = sorted(f[:-4] for f in os.listdir(data_dir) if f.lower().endswith(".csv"))
-    wanted = present if tables is None else [t[:-4] if t.lower().endswith(".csv") else t
-                                             for t in tables]
+                     schemas: dict[str, StructType | str] | None = None) -> dict[str, DataFrame]:
+    """Load all, or the named, Windows-1252 CSV files of a folder as DataFrames.
+
+    Names may be given with or without ``.csv``; raises when no file matches.
+    Quoted text may hold line breaks, commas, doubled quotation marks and outer
+    white space; empty text becomes null."""
+    present = csv_tables(spark, data_dir)
+    wanted = sorted(present) if tables is None else [t[:-4] if t.lower().endswith(".csv") else t for t in tables]
     chosen = [t for t in wanted if t in present]
     if not chosen:
         raise FileNotFoundError(f"no CSV file of {wanted} in {data_dir}")
     out = {}
     for t in chosen:
-        reader = spark.read.option("header", True).option("encoding", encoding)
-        if schemas and t in schemas:
-            reader = reader.schema(schemas[t])
-        else:
-            reader = reader.option("inferSchema", True)
-        out[t] = nan_to_null(reader.csv(os.path.join(data_dir, f"{t}.csv")))
+        reader = spark.read.options(header=True, encoding="ISO-8859-1", multiLine=True, escape='"')
+        reader = reader.schema(schemas[t]) if schemas and t in schemas else reader.option("inferSchema", True)
+        df = nan_to_null(reader.csv(present[t]))
+        out[t] = df.select(*[
+            F.nullif(F.translate(c, LATIN1_CONTROLS, WINDOWS_CHARACTERS), F.lit("")).alias(c) if kind == "string"
+            else F.col(c) for c, kind in df.dtypes])
     return out
 
 
@@ -77,14 +88,14 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def score_file_name(name: str, when: _dt.datetime | None = None) -> str:
-    """``sub_<YYYY-MM-DD_HH-MM>_<name>.csv``, the name of a score file."""
+    """``sub_<date>_<time to the microsecond>_<name>.csv``, the name of a score file."""
     when = when or _dt.datetime.now()
-    return f"sub_{when.strftime('%Y-%m-%d_%H-%M')}_{name}.csv"
+    return f"sub_{when.strftime('%Y-%m-%d_%H-%M-%S-%f')}_{name}.csv"
 
 
 def write_scores_csv(scores: DataFrame, folder: str, name: str,
                      id_col: str = "sk_id_curr", score_col: str = "probability") -> str:
     """Write id and score as a CSV folder with a header; returns its path."""
     path = f"{folder.rstrip('/')}/{score_file_name(name)}"
-    scores.select(id_col, score_col).write.mode("overwrite").option("header", True).csv(path)
+    scores.select(id_col, score_col).write.option("header", True).csv(path)
     return path

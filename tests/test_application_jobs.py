@@ -16,6 +16,7 @@ CASES = [
     (A.category_distribution, A.CATEGORY_DISTRIBUTION_SQL),
     (A.proportion_ci, A.PROPORTION_CI_SQL),
     (A.category_vocabulary, A.CATEGORY_VOCABULARY_SQL),
+    (A.faceted_category_counts, A.FACETED_CATEGORY_COUNTS_SQL),
 ]
 
 

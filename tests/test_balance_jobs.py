@@ -3,6 +3,7 @@
 import pytest
 
 from creditlens.plans import balance as B
+from creditlens.streaming import delinquency as Dq
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -21,6 +22,8 @@ CASES = [
     (B.transition_edges, B.TRANSITION_EDGES_SQL),
     (B.markov_predict, B.MARKOV_PREDICT_SQL),
     (B.prediction_confusion, B.PREDICTION_CONFUSION_SQL),
+    (B.state_sequence_preview, B.STATE_SEQUENCE_PREVIEW_SQL),
+    (Dq.delinquency_monitor, Dq.DELINQUENCY_MONITOR_SQL),
 ]
 
 

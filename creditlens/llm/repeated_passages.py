@@ -5,7 +5,11 @@ string in it with the smallest hash. Shards first learn which of their anchors
 occur elsewhere, by exchanging hashes in buckets. Around these anchors lies all
 text that can be repeated. Each shard sends it, once per wording, as one
 Burrows-Wheeler transform per bucket, and a bucket merges its transforms
-(see `creditlens.llm.bwt`). Intervals that share 50 bytes are the repeats."""
+(see `creditlens.llm.bwt`). Intervals that share 50 bytes are the repeats.
+
+An anchor in a common phrase can have as many wordings as there are documents.
+Beyond ``CROWD`` of them, the 50-byte strings around it are dealt out on their own,
+by their hash, so that equal ones still meet and no bucket gets the whole phrase."""
 
 from __future__ import annotations
 
@@ -28,6 +32,10 @@ AROUND = LENGTH - GRAM
 WIDTH = GRAM + 2 * AROUND
 #: Buckets per shard.
 SPREAD = 4
+#: Places of one anchor whose surroundings one bucket merges, about.
+CROWD = 20_000
+#: Low bits of an anchor's hash, always set; messages about anchors use them for notes.
+_NOTES = np.uint64(63)
 
 _VALUES = np.random.default_rng(50_021).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SHARD = "ids array<long>, ends array<long>, packed binary"
@@ -60,7 +68,7 @@ def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     power, inverse = ta.powers(len(data))
     sums = np.append(np.uint64(0), np.cumsum(_VALUES[data] * power, dtype=np.uint64))
-    grams = ta.mix((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1]) | np.uint64(1)
+    grams = ta.mix((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1]) | _NOTES
     least = _slide(grams, AROUND + 1, np.minimum)
     whole = np.ones(len(data) + LENGTH, np.int8)
     for back in range(1, LENGTH):  # windows that would run over the end of their text
@@ -99,7 +107,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ask(n_buckets: int):
-    """Each shard's distinct anchor hashes, and whether two of its texts share them."""
+    """Each shard's distinct anchor hashes, how often it has them (as a power of two)
+    and whether two of its texts share them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +122,8 @@ def _ask(n_buckets: int):
                 if not len(first):
                     continue
                 shared = np.minimum.reduceat(text, first) != np.maximum.reduceat(text, first)
-                # The lowest bit of a hash is always set; here it tells whether texts share it.
-                found = found[first] - (~shared).astype(np.uint64)
+                times = np.ceil(np.log2(np.diff(np.append(first, len(found))))).astype(np.uint64)
+                found = (found[first] ^ _NOTES) | (times << np.uint64(1)) | shared.astype(np.uint64)
                 bucket = ((found >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
@@ -126,26 +135,59 @@ def _ask(n_buckets: int):
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Which of its hashes each shard shares with another, or within itself."""
-    parts = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
-    every = np.concatenate(parts)
-    plain = every | np.uint64(1)
-    order = np.argsort(plain, kind="stable")
-    first = np.flatnonzero(np.diff(plain[order], prepend=np.uint64(0)))
-    size = np.diff(np.append(first, len(plain)))
-    repeated = (size > 1) | (np.bitwise_or.reduceat(every[order] & np.uint64(1), first) > 0)
-    keep = np.empty(len(plain), bool)
-    keep[order] = np.repeat(repeated, size)
-    cuts = np.cumsum([len(p) for p in parts])[:-1]
-    out = [p[k].tobytes() for p, k in zip(np.split(plain, cuts), np.split(keep, cuts))]
-    return pa.table({"shard": table["shard"], "hashes": pa.array(out, pa.binary())})
+def _answer(crowd: int):
+    """Which of its hashes each shard shares with another, or within itself. The lowest
+    bit is cleared where an anchor has more than ``crowd`` places."""
+
+    def run(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
+        every = np.concatenate(parts)
+        plain = every | _NOTES
+        order = np.argsort(plain, kind="stable")
+        first = np.flatnonzero(np.diff(plain[order], prepend=np.uint64(0)))
+        size = np.diff(np.append(first, len(plain)))
+        notes = every[order] & _NOTES
+        repeated = (size > 1) | (np.bitwise_or.reduceat(notes & np.uint64(1), first) > 0)
+        crowded = np.add.reduceat(np.uint64(1) << (notes >> np.uint64(1)), first) > crowd
+        keep = np.empty(len(plain), bool)
+        keep[order] = np.repeat(repeated, size)
+        plain[order] -= np.repeat(crowded, size).astype(np.uint64)
+        cuts = np.cumsum([len(p) for p in parts])[:-1]
+        out = [p[k].tobytes() for p, k in zip(np.split(plain, cuts), np.split(keep, cuts))]
+        return pa.table({"shard": table["shard"], "hashes": pa.array(out, pa.binary())})
+
+    return run
+
+
+def _earliest(strings: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose string no earlier document has, and all other rows."""
+    order = np.lexsort((places, docs))
+    _, first, same = np.unique(strings[order].view(f"V{strings.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    later = docs[order] > docs[order[first[same]]]
+    return order[~later], order[later]
+
+
+def _string_hashes(strings: np.ndarray) -> np.ndarray:
+    wide = np.zeros((len(strings), -(-strings.shape[1] // 8) * 8), np.uint8)
+    wide[:, :strings.shape[1]] = strings
+    out = np.zeros(len(strings), np.uint64)
+    for word in wide.view("<u8").T:
+        out = ta.mix(out * np.uint64(0x9E3779B97F4A7C15) + word)
+    return out
+
+
+def _dealt(bucket: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Row numbers of each bucket, in parts of at most ``most``."""
+    by = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero((np.diff(bucket[by], prepend=-1) != 0) | (np.arange(len(by)) % most == 0))
+    return ((int(bucket[part[0]]), part) for part in np.split(by, cuts[1:]) if len(part))
 
 
 def _send(n_buckets: int):
     """Repeated surroundings of anchors. Inside a shard, only the earliest document with
     a wording sends it out; the others' spans are settled, and travel with the first
-    message."""
+    message. Around crowded anchors, the same is done for each 50-byte string; these go
+    to buckets of their own, from ``n_buckets`` on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,29 +197,38 @@ def _send(n_buckets: int):
                 at, found = anchors(shard.data, shard.ends)
                 if not len(asked) or not len(at):
                     continue
-                near = asked[np.minimum(np.searchsorted(asked, found), len(asked) - 1)] == found
-                at, found = at[near], found[near]
+                answer = asked[np.minimum(np.searchsorted(asked, found - np.uint64(1)), len(asked) - 1)]
+                near = answer | np.uint64(1) == found
+                at, found, crowded = at[near], found[near], answer[near] != found[near]
                 text = np.searchsorted(shard.ends, at, "right")
                 low = np.maximum(at - AROUND, np.append(0, shard.ends)[text])
                 high = np.minimum(at + GRAM + AROUND, shard.ends[text])
                 padded = np.append(shard.data + np.uint8(1), np.zeros(WIDTH, np.uint8))
                 strings = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[low]
                 strings[np.arange(WIDTH) >= (high - low)[:, None]] = 0
-                # The earliest document with each wording comes first.
-                order = np.lexsort((low, shard.order[text]))
-                _, first, wording = np.unique(strings[order].view(f"V{WIDTH}").ravel(), return_index=True,
-                                              return_inverse=True)
-                later = shard.order[text[order]] > shard.order[text[order[first[wording]]]]
-                own, later = order[~later], order[later]
+                docs = shard.order[text]
+                own, later = _earliest(strings, docs, low)
+                many, own = own[crowded[own]], own[~crowded[own]]
+
+                wording, offset = np.nonzero(np.arange(WIDTH - LENGTH + 1) <= (high - low)[many][:, None] - LENGTH)
+                starts = np.unique(low[many][wording] + offset)
+                single = np.lib.stride_tricks.sliding_window_view(padded, LENGTH)[starts]
+                single_docs = shard.order[np.searchsorted(shard.ends, starts, "right")]
+                first, repeats = _earliest(single, single_docs, starts)
+                spans = np.concatenate([np.column_stack([low[later], high[later]]),
+                                        np.column_stack([starts[repeats], starts[repeats] + LENGTH])])
+
                 bucket = ((found[own] >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64)
-                by = np.argsort(bucket, kind="stable")
-                own, bucket = own[by], bucket[by]
-                cuts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.arange(len(own)) % MOST_STRINGS == 0))
-                spans = np.column_stack([low[later], high[later]])
-                for k, part in enumerate(np.split(own, cuts[1:])):
+                for to, part in _dealt(bucket, MOST_STRINGS):
+                    part = own[part]
                     lengths = high[part] - low[part]
-                    yield _message(int(bucket[cuts[k]]), number, low[part], lengths, shard.order[text[part]],
-                                   transform(strings[part], lengths), () if k else spans)
+                    yield _message(to, number, low[part], lengths, docs[part], transform(strings[part], lengths), spans)
+                    spans = ()
+                bucket = (_string_hashes(single[first]) % np.uint64(n_buckets)).astype(np.int64) + n_buckets
+                for to, part in _dealt(bucket, MOST_STRINGS):
+                    part = first[part]
+                    yield _message(to, number, starts[part], (), single_docs[part], single[part], spans)
+                    spans = ()
 
     return run
 
@@ -193,21 +244,28 @@ def _message(bucket: int, shard: int, starts=(), lengths=(), docs=(), rows=(), s
         | {k: pa.array([zstandard.compress(np.asarray(v, t).tobytes(), 1)], pa.binary()) for k, (v, t) in columns.items()})
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Merge a bucket's transforms and tell each shard what earlier documents have."""
-    read = {c: [np.frombuffer(zstandard.decompress(x), t) for x in table[c].to_pylist()]
-            for c, t in (("starts", "<u4"), ("lengths", "u1"), ("docs", "<i8"), ("rows", "u1"), ("spans", "u1"))}
-    held = merge(read["rows"], read["lengths"], LENGTH)
-    docs = np.concatenate(read["docs"])
-    earliest = np.full(int(held.max(initial=0)) + 1, np.iinfo(np.int64).max)
-    string, offset = np.nonzero(held >= 0)
-    np.minimum.at(earliest, held[string, offset], docs[string])
-    flags = (held >= 0) & (earliest[held] < docs[:, None])
-    sizes = [len(d) for d in read["docs"]]
-    cuts = np.cumsum(sizes)[:-1]
-    out = [settled.tobytes() + _runs(f, s.astype(np.int64)).tobytes()
-           for settled, f, s in zip(read["spans"], np.split(flags, cuts), read["starts"])]
-    return pa.table({"shard": table["shard"], "spans": pa.array(out, pa.binary())})
+def _settle(n_buckets: int):
+    """Tell each shard what earlier documents have of a bucket's text: by merging
+    transforms or, from bucket ``n_buckets`` on, by comparing single strings."""
+
+    def run(table: pa.Table) -> pa.Table:
+        read = {c: [np.frombuffer(zstandard.decompress(x), t) for x in table[c].to_pylist()]
+                for c, t in (("starts", "<u4"), ("lengths", "u1"), ("docs", "<i8"), ("rows", "u1"), ("spans", "u1"))}
+        docs = np.concatenate(read["docs"])
+        if table["bucket"][0].as_py() < n_buckets:
+            held = merge(read["rows"], read["lengths"], LENGTH)
+        else:
+            held = np.unique(np.concatenate(read["rows"]).view(f"V{LENGTH}"), return_inverse=True)[1][:, None]
+        earliest = np.full(int(held.max(initial=0)) + 1, np.iinfo(np.int64).max)
+        string, offset = np.nonzero(held >= 0)
+        np.minimum.at(earliest, held[string, offset], docs[string])
+        flags = (held >= 0) & (earliest[held] < docs[:, None])
+        cuts = np.cumsum([len(d) for d in read["docs"]])[:-1]
+        out = [settled.tobytes() + _runs(f, s.astype(np.int64)).tobytes()
+               for settled, f, s in zip(read["spans"], np.split(flags, cuts), read["starts"])]
+        return pa.table({"shard": table["shard"], "spans": pa.array(out, pa.binary())})
+
+    return run
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +289,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """Remove each byte covered by a 50-byte string that also starts in a document
     with a smaller id.
 
@@ -239,16 +297,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, *, id_col: st
     Returns one row per input row: the id, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs), ``kept_sha256`` and ``kept`` (the bytes left, joined). A null
     text is empty. Rows with the same id remove nothing from each other; rows without
-    an id count as the last ones. Other columns are not read."""
+    an id count as the last ones. ``crowd`` bounds what one task merges (see above) and
+    does not change the result. Other columns are not read."""
     ta.small_batches(spark)
     shards = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                          .mapInArrow(_pack, _SHARD).withColumn("shard", F.monotonically_increasing_id()), spark, "shards")
     n_buckets = SPREAD * max(1, shards.count())
     questions = shards.mapInArrow(_ask(n_buckets), "bucket long, shard long, hashes binary")
-    answers = (questions.groupBy("bucket").applyInArrow(_answer, "shard long, hashes binary")
+    answers = (questions.groupBy("bucket").applyInArrow(_answer(crowd), "shard long, hashes binary")
                .groupBy("shard").agg(F.collect_list("hashes").alias("hashes")))
     settled = (shards.join(answers, "shard").mapInArrow(_send(n_buckets), _MESSAGE)
-               .groupBy("bucket").applyInArrow(_settle, "shard long, spans binary")
+               .groupBy("bucket").applyInArrow(_settle(n_buckets), "shard long, spans binary")
                .groupBy("shard").agg(F.collect_list("spans").alias("spans")))
     return (shards.join(settled, "shard", "left").select("ids", "ends", "packed", "spans")
             .mapInArrow(_digest, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

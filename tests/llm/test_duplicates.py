@@ -2,14 +2,19 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
+from creditlens.llm import repeated_passages as passages
 from creditlens.llm.components import connected_components
 from creditlens.llm.embedding_duplicates import near_duplicate_vectors
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.repeated_passages import remove_repeated_passages
+from tests.llm.conftest import prose
 
 
 def test_components_of_a_long_chain(spark):
@@ -44,7 +49,8 @@ def test_near_duplicates(spark, docs, texts, shingle):
             assert r.component_id == 12 and not r.kept
 
 
-def test_repeated_passages(spark, docs, texts):
+@pytest.mark.parametrize("crowd", [0, 3, 20_000])
+def test_repeated_passages(spark, docs, texts, crowd):
     seen, expected = set(), {}
     for key in sorted(texts):
         data = (texts[key] or "").encode()
@@ -57,7 +63,7 @@ def test_repeated_passages(spark, docs, texts):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[key] = (len(data), len(data) - len(kept), int((np.diff(gone, prepend=0) == 1).sum()),
                          hashlib.sha256(kept).hexdigest(), kept)
-    rows = remove_repeated_passages(spark, docs).collect()
+    rows = remove_repeated_passages(spark, docs, crowd=crowd).collect()
     assert len(rows) == docs.count() and expected[9][1] > 0
     for r in rows:
         if r.doc_id is not None:
@@ -66,6 +72,21 @@ def test_repeated_passages(spark, docs, texts):
             assert r.n_removed == r.n_bytes  # document 12 has the same text
 
 
+def test_a_common_phrase_is_dealt_out():
+    """No bucket gets more than a small part of the text around a phrase in all documents."""
+    made_up = [f"{prose(k, 12)} all rights reserved by the authors {prose(k + 500, 12)}" for k in range(400)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(400)), "text": made_up})
+    shard = next(passages._pack(iter([batch]))).append_column("shard", pa.array([0]))
+    asked = pa.Table.from_batches(passages._ask(1)(iter([shard])))
+    answer = passages._answer(50)(asked)["hashes"].to_pylist()
+    shard = shard.append_column("hashes", pa.array([answer], pa.list_(pa.binary())))
+    sent = pa.Table.from_batches(passages._send(64)(iter([shard]))).to_pylist()
+    sizes = Counter()
+    for message in sent:
+        sizes[message["bucket"]] += len(zstandard.decompress(message["docs"])) // 8
+    assert sum(sizes.values()) > 400 and max(sizes.values()) < 0.1 * sum(sizes.values())
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 24))

@@ -1,11 +1,12 @@
 """Mixing text sources to target weights by a low-discrepancy schedule.
 
 Each source's documents are shuffled by a hash and laid end to end, and that
-line is cut into blocks of equal length. The mix is a row of slots. The van der
-Corput point of a slot falls into one source's part of the cumulative target
-weights, and the k-th slot of a source takes its k-th block, beginning anew
-after the last one. Any stretch of the schedule thus follows the weights
-closely, and the same input always gives the same mix."""
+line is cut into blocks. The mix is a row of slots. A source gets as many slots as
+its target takes blocks, side by side on a line of all slots, and the van der Corput
+sequence visits that line. The k-th slot of a source takes its k-th block, beginning
+anew after the last one; its last slot takes only the words that are left to the
+target. Any stretch of the schedule thus follows the weights closely, each source
+ends at its target, and the same input always gives the same mix."""
 
 from __future__ import annotations
 
@@ -17,8 +18,6 @@ from creditlens.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one window task numbers, about.
 STRIPE_ROWS = 50_000
-#: Digits of the van der Corput points; a schedule has at most 2**POINT_BITS slots.
-POINT_BITS = 44
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, passes: float) -> DataFrame:
@@ -66,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id",
     Returns one row per input row: the id, ``text_key`` (xxhash64 of the text),
     ``size`` (words; null text: 0), ``source_size``, ``target`` (see
     `source_targets`) and ``taken``, at most ``passes`` times the size. A source's
-    taken words differ from its target by a few blocks. Rows without a source form
+    taken words are its target, rounded. Rows without a source form
     one of their own; repeated rows count each; other columns are not read."""
     sized = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_key"),
@@ -78,21 +77,30 @@ def mix_sources(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id",
         targets.join(per_source.select(F.col("source").alias("s"), "n_rows"), F.col("source").eqNullSafe(F.col("s")))
         .drop("s")
         .withColumn("source_no", F.row_number().over(up_to))
-        .withColumn("high", F.sum("target").over(up_to))
-        .withColumn("low", F.col("high") - F.col("target"))
-        .withColumn("n_blocks", F.ceil(F.col("source_size") / block_words)), spark, "sources")
-
-    # The schedule: each slot's point picks a source, its rank there picks a block.
-    words = sources.agg(F.sum("target")).first()[0] or 0.0
-    n_slots = round(words / block_words)
-    digits = F.reverse(F.lpad(F.bin("id"), POINT_BITS, "0"))
-    point = F.conv(digits, 2, 10).cast("double") / F.lit(float(2 ** POINT_BITS)) * F.lit(words)
-    bounds = sources.where("target > 0").select("source_no", "low", "high", "n_blocks")
-    slots = (spark.range(n_slots).withColumn("point", point)
-             .join(F.broadcast(bounds), (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
-             .withColumn("stripe", F.floor(F.col("id") / STRIPE_ROWS)))
-    uses = (_running(slots, ["id"], F.lit(1)).where(F.col("start") < passes * F.col("n_blocks"))
-            .groupBy("source_no", (F.col("start") % F.col("n_blocks")).alias("block")).agg(F.count("*").alias("uses")))
+        .withColumn("words", F.coalesce(F.round("target"), F.lit(0)).cast("long"))
+        .withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
+        .withColumn("n_slots", F.when(F.col("words") > 0, F.expr("words div source_size") * F.col("n_blocks")
+                                      + F.ceil(F.col("words") % F.col("source_size") / block_words)).otherwise(0))
+        .withColumn("first_slot", F.sum("n_slots").over(up_to) - F.col("n_slots")), spark, "sources")
+
+    # The schedule: a slot's turn is its place on the line with the binary digits reversed.
+    # A source's turns, in order, take its blocks.
+    n_slots = sources.agg(F.sum("n_slots")).first()[0] or 0
+    digits = max(1, (n_slots - 1).bit_length())
+    turn = F.conv(F.reverse(F.lpad(F.bin("slot"), digits, "0")), 2, 10).cast("long")
+    slots = (sources.where("n_slots > 0")
+             .select("source_no", "source_size", "words", "n_blocks", "n_slots", "first_slot",
+                     F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1, F.lit(STRIPE_ROWS))).alias("part"))
+             .repartition(1 + n_slots // (10 * STRIPE_ROWS), "source_no", "part")
+             .withColumn("slot", F.explode(F.sequence(
+                 F.col("first_slot") + F.col("part"),
+                 F.col("first_slot") + F.least(F.col("part") + STRIPE_ROWS, F.col("n_slots")) - 1)))
+             .withColumn("id", turn).withColumn("stripe", F.floor(F.col("id") / STRIPE_ROWS)))
+    is_last = F.col("start") == F.col("n_slots") - 1
+    left = F.col("words") - F.expr("start div n_blocks") * F.col("source_size") - F.col("block") * block_words
+    uses = (_running(slots, ["id"], F.lit(1)).withColumn("block", F.col("start") % F.col("n_blocks"))
+            .groupBy("source_no", "block").agg(F.count(F.when(~is_last, 1)).alias("uses"),
+                                               F.sum(F.when(is_last, left).otherwise(0)).alias("left")))
 
     # The documents on their source's line, in pieces that end where a block ends.
     key = F.xxhash64("id", "text_key")
@@ -105,10 +113,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id",
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     cut = (laid.where("size > 0").select("source_no", "stripe", "place", "start", "size",
                                          F.explode(F.sequence(first, last)).alias("block"))
-           .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-                       - F.greatest(F.col("start"), F.col("block") * block_words)))
+           .withColumn("from", F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0)))
+           .withColumn("to", F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))))
     taken = (cut.join(uses, ["source_no", "block"]).groupBy("source_no", "stripe", "place")
-             .agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
+             .agg(F.sum((F.col("to") - F.col("from")) * F.col("uses")
+                        + F.greatest(F.least("to", "left") - F.col("from"), F.lit(0))).alias("taken")))
     return (laid.join(taken, ["source_no", "stripe", "place"], "left")
             .select(F.col("id").alias(id_col), "text_key", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))

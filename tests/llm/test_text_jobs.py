@@ -76,6 +76,14 @@ def test_source_mix(spark, no_docs):
     assert mix_sources(spark, no_docs).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(k, prose(k, 10 + k % 110), f"small{k}") for k in range(400)] + [(k, prose(k, 300), "large") for k in range(400, 600)]
+    found = mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    small = found[found["doc_id"] < 400]
+    assert (small["taken"] > 0).all() and ((small["taken"] - small["target"]).abs() <= 0.5).all()
+    assert abs(found["taken"].sum() - 1.5 * found["size"].sum()) <= 200
+
+
 def test_boilerplate_lines(spark, docs, no_docs):
     rows = [(k, f"Notice \nonly {k}\n\n" + ("rare" if k < 7 else f"x{k}"), f"s{k}") for k in range(20)] + [(50, None, "s1"), (51, "Notice", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")

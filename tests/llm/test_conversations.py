@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from creditlens.llm import conversation_trie
 from creditlens.llm.conversation_repair import repair_conversations, repair_report
+from creditlens.llm.conversation_trie import prefix_trie
 
 SCHEMA = "conv_id long, turn long, role string, text string, conv string, step int"
 
@@ -80,3 +82,38 @@ def test_a_long_conversation_in_many_batches(spark):
     found = repair_report(repair_conversations(spark, rows)).first()
     assert found.cost == 3 and found.audit == "K" * 30_001 + "I"
     assert repair_report(repair_conversations(spark, rows.limit(0))).count() == 0
+
+
+def tree(groups: dict) -> set:
+    """The prefix tree of conversations, node by node."""
+    members: dict = {}
+    for conv, turns in groups.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv)
+    out = set()
+    for key, held in members.items():
+        below = [k for k in members if k[:len(key)] == key]
+        children = [k for k in below if len(k) == len(key) + 1]
+        leaves = [k for k in below if not any(len(c) == len(k) + 1 and c[:len(k)] == k for c in below)]
+        saved = sum((len(members[k]) - 1) * len(k[-1][1].encode()) for k in below if k)
+        ends = ",".join(str(c) for c in sorted(held) if len(groups[c]) == len(key))
+        out.add((min(held), len(key), min(members[key[:-1]]) if key else None, len(held), len(children), len(leaves), saved,
+                 hashlib.sha256(ends.encode()).hexdigest()))
+    return out
+
+
+@pytest.mark.parametrize("block,band", [(2048, 256), (7, 2)])
+def test_prefix_tree(spark, monkeypatch, block, band):
+    monkeypatch.setattr(conversation_trie, "BLOCK", block)
+    monkeypatch.setattr(conversation_trie, "BAND", band)
+    rng, rows, groups = random.Random(9), [], {999: [], 70_000: []}
+    for conv in range(120):  # invented turns, many of them shared
+        for turn in range(rng.randint(1, 7)):
+            rows.append((conv, turn or None, rng.choice(["user", None]), rng.choice(["é", "b" * turn, None]), "x", 1))
+    for conv, _, role, text, *_ in rows:
+        groups.setdefault(conv, []).append((role or "", text or ""))
+    table = spark.createDataFrame([*rows, (None, 1, "user", "b", "x", 1)], SCHEMA).repartition(6)
+    known = spark.createDataFrame([(999,), (70_000,), (3,), (None,)], "conv_id long")
+    found = prefix_trie(spark, table, known=known).collect()
+    assert len(found) == len(set(found)) and set(map(tuple, found)) == tree(groups)
+    assert prefix_trie(spark, table.limit(0)).count() == 0

@@ -3,7 +3,7 @@
 import hashlib
 import itertools
 import random
-import re
+from functools import cache
 
 import pytest
 
@@ -15,33 +15,38 @@ SCHEMA = "conv_id long, turn long, role string, text string, conv string, step i
 
 
 def cheapest(turns: list[tuple]) -> tuple[int, str, str]:
-    """All edits of all turns, tried one after the other (turns are few)."""
-    best, seen, kinds = [], set(), []
+    """Cost, edit letters and lines of the best way to go on from every turn and last role."""
+    seen, kinds = set(), []
     for _, role, text in turns:
         end = text.rstrip(" \t\n\x0b\x0c\r")
         kinds.append("bad" if not end or (role, text) in seen else "ok" if end[-1] in ".!?" else "cut")
         seen.add((role, text))
 
-    def go(at: int, cost: int, audit: str, out: tuple) -> None:
-        letters = "".join(r[:1] or "-" for r, _ in out)
-        if cost > 4 * len(turns) or not re.fullmatch(r"s?(ua)*u?", letters):
-            return
-        if at == len(turns) and re.fullmatch(r"(s?(ua)+)?", letters):
-            best.append((cost, audit, "\n".join(f"{r}:{t}" for r, t in out)))
-        if len(out) - at < 3:
-            for role in ("user", "assistant"):
-                go(at, cost + 3, audit + "I", (*out, (role, "")))
+    @cache
+    def best(at: int, last: str, new: int) -> tuple:
+        ways = [(0, "", ())] if at == len(turns) and last in ("", "a") else []
+
+        def add(cost: int, edit: str, line: tuple, then: int, inserted: int) -> None:
+            letter = line[0][:1] if line else ""
+            if not line or last + letter in ("s", "u", "su", "ua", "au"):
+                more = best(then, letter if line else last, inserted)
+                ways.append((cost + more[0], edit + more[1], (line, *more[2]) if line else more[2]))
+
+        for role in ("user", "assistant") if new < 3 else ():
+            add(3, "I", (role, ""), at, new + 1)
         if at < len(turns):
             _, role, text = turns[at]
-            go(at + 1, cost + 4, audit + "D", out)
+            add(4, "D", (), at + 1, 0)
             if kinds[at] != "bad":
                 extra = 3 * (kinds[at] == "cut")
-                go(at + 1, cost + extra, audit + "K", (*out, (role, text)))
-                for new in ("user", "assistant"):
-                    go(at + 1, cost + extra + 3, audit + "R", (*out, (new, text)))
-
-    go(0, 0, "", ())
-    return min(best)
+                if role[:1] in ("s", "u", "a"):
+                    add(extra, "K", (role, text), at + 1, 0)
+                for other in ("user", "assistant"):
+                    add(extra + 3, "R", (other, text), at + 1, 0)
+        return min(ways, default=(10**6, "", ()))
+
+    cost, audit, lines = best(0, "", 0)
+    return cost, audit, "\n".join(f"{r}:{t}" for r, t in lines)
 
 
 @pytest.fixture(scope="module")

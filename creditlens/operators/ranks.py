@@ -120,33 +120,6 @@ def column_quantiles_wide(df: DataFrame, columns: list[str], probs: list[float],
     return q.groupBy(*g, "column_name").agg(*aggs)
 
 
-HOT_GROUP_ROWS = 200_000
-
-
-def grouped_median(long_df: DataFrame, group_cols: list[str], value_col: str = "value",
-                   hot_rows: int = HOT_GROUP_ROWS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact median of ``value_col`` per group, safe for hot groups.
-
-    Groups of at most ``hot_rows`` values use Spark's exact ``median``, whose
-    buffer is then bounded by ``hot_rows``; larger groups (a client holding a
-    large share of the rows) go through the bucketed ranks, which spread one
-    group over many tasks. The group sizes come from a map-side combined
-    count; joining them back is an equi-join that adaptive execution splits
-    when a key is skewed. Returns (group..., ``median``)."""
-    g = list(group_cols)
-    vals = long_df.where(F.col(value_col).isNotNull())
-    sizes = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_gn"))
-    if sizes.where(F.col("_gn") > hot_rows).limit(1).count() == 0:
-        # No hot group: every buffer is bounded, one aggregate suffices.
-        return vals.groupBy(*g).agg(F.median(value_col).alias("median"))
-    tagged = vals.join(sizes, g, "inner")
-    small = (tagged.where(F.col("_gn") <= hot_rows).groupBy(*g)
-             .agg(F.median(value_col).alias("median")))
-    big = exact_quantiles(tagged.where(F.col("_gn") > hot_rows).drop("_gn"), g, [0.5],
-                          value_col=value_col, buckets=buckets)
-    return small.unionByName(big.select(*g, F.col("quantile").alias("median")))
-
-
 def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
                  buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> DataFrame:
     """For each row (one per group and distinct ``order_col`` value), the sums

@@ -1,8 +1,18 @@
-"""Model explanation as DataFrame jobs: permutation importance and sampled
-Shapley values, both scored by one ``transform`` over generated rows."""
+"""Model explanation: permutation importance, and exact Shapley values of boosted trees.
+
+A leaf of a tree gives its value to the rows that meet all conditions on its path. If only
+some features of a row are known, each unknown one counts with the share of training
+rows that went the leaf's way at its splits. For that game the Shapley values only depend
+on which of the path's features meet their conditions, so each leaf has a small table of
+them. The tables of all trees go to the tasks, which look up every row once."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import factorial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -12,99 +22,135 @@ from creditlens.operators.metrics import auc_by_group
 from creditlens.operators.prepare import FeatureSpec
 
 
-def permuted_rows(rows: DataFrame, spec: FeatureSpec, id_col: str, repeats: int = 10,
-                  seed: int = 42, bucket_rows: int = 64) -> DataFrame:
-    """For every (feature, repeat): all rows with that feature's values
-    shuffled among them. Rows fall into random buckets of about
-    ``bucket_rows`` rows; inside a bucket, the id order is paired with a
-    seeded hash order, so values move to random rows without a global sort."""
-    n = rows.count()
-    buckets = max(1, n // bucket_rows)
-    feats = spec.columns()
-    fcol = F.explode(F.array(*[F.lit(f) for f in feats])).alias("feature")
-    rcol = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat")
-    base = rows.select("*", fcol).select("*", rcol)
-    hb = F.abs(F.xxhash64(F.lit(seed), "repeat", "feature", F.col(id_col))) % buckets
-    hk = F.xxhash64(F.lit(seed + 1), "repeat", "feature", F.col(id_col))
-    keyed = base.withColumn("_b", hb).withColumn("_h", hk)
-    grp = ["feature", "repeat", "_b"]
-    by_id = keyed.withColumn("_p", F.row_number().over(Window.partitionBy(*grp).orderBy(id_col)))
-    value_num = F.lit(None).cast("double")
-    value_cat = F.lit(None).cast("string")
-    for f in spec.numeric:
-        value_num = F.when(F.col("feature") == f, F.col(f).cast("double")).otherwise(value_num)
-    for f in spec.categorical:
-        value_cat = F.when(F.col("feature") == f, F.col(f).cast("string")).otherwise(value_cat)
-    donors = keyed.select(*grp, "_h", value_num.alias("_vn"), value_cat.alias("_vc")).withColumn(
-        "_p", F.row_number().over(Window.partitionBy(*grp).orderBy("_h", "_vn", "_vc")))
-    joined = by_id.join(donors.drop("_h"), grp + ["_p"])
-    cols = [c for c in rows.columns]
-    out = []
-    for c in cols:
-        if c in spec.numeric:
-            out.append(F.when(F.col("feature") == c, F.col("_vn")).otherwise(F.col(c).cast("double"))
-                       .alias(c))
-        elif c in spec.categorical:
-            out.append(F.when(F.col("feature") == c, F.col("_vc")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select("feature", "repeat", *out)
+def _permuted(rows: DataFrame, column: str, repeats: int, seed: int, bucket_rows: int, buckets: int) -> DataFrame:
+    """Id, repeat and another row's value of one column. Rows fall into random buckets;
+    inside a bucket, the id order meets a seeded hash order, so only ids and one value
+    are shuffled and no order spans the table."""
+    seeded = [F.lit(seed), F.lit(column), F.col("repeat"), F.col("_id")]
+    keyed = (rows.select("_id", F.col(column).alias("_value"), F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
+             .withColumn("_bucket", F.pmod(F.xxhash64(*seeded), F.lit(buckets))).withColumn("_key", F.xxhash64(F.lit(1), *seeded)))
+    places = [F.row_number().over(Window.partitionBy("repeat", "_bucket").orderBy(*order)) for order in (["_id"], ["_key", "_id"])]
+    placed = keyed.select("repeat", "_bucket", "_id", "_value", places[0].alias("_to"), places[1].alias("_from"))
+    donors = placed.select("repeat", "_bucket", F.col("_from").alias("_to"), F.col("_value").alias(column))
+    return placed.drop("_value", "_from").join(donors, ["repeat", "_bucket", "_to"]).select("_id", "repeat", column)
 
 
 def permutation_importance(model: PipelineModel, rows: DataFrame, spec: FeatureSpec,
                            id_col: str, label_col: str, repeats: int = 10,
-                           seed: int = 42) -> DataFrame:
+                           seed: int = 42, bucket_rows: int = 64) -> DataFrame:
     """ROC AUC lost per feature when it is shuffled: mean and population
-    std over the repeats, ranked by mean descending."""
-    def prob(df):
-        return model.transform(df).withColumn("_p", vector_to_array("probability")[1])
-    base_auc = auc_by_group(prob(rows.withColumn("_g", F.lit(0))), "_p", label_col, ["_g"]) \
-        .first()["roc_auc"]
-    shuffled = prob(permuted_rows(rows, spec, id_col, repeats, seed))
-    aucs = auc_by_group(shuffled, "_p", label_col, ["feature", "repeat"])
-    imp = aucs.select("feature", (F.lit(base_auc) - F.col("roc_auc")).alias("drop"))
-    out = imp.groupBy("feature").agg(F.avg("drop").alias("mean"), F.stddev_pop("drop").alias("std"))
+    std over the repeats, ranked by mean descending. Features that the model does not
+    use cannot lose anything and are not scored."""
+    rows = rows.withColumn("_id", F.col(id_col))
+    buckets = max(1, rows.count() // bucket_rows)
+
+    def aucs(df: DataFrame, *keys: str) -> DataFrame:
+        scored = model.transform(df).withColumn("_p", vector_to_array("probability")[1])
+        return auc_by_group(scored, "_p", label_col, list(keys))
+
+    whole = aucs(rows.withColumn("_g", F.lit(0)), "_g").first()["roc_auc"]
+    used = model.stages[-1].featureImportances.toArray()
+    found = []
+    for column, gain in zip(spec.columns(), used):
+        if gain > 0:
+            shuffled = rows.drop(column).join(_permuted(rows, column, repeats, seed, bucket_rows, buckets), "_id")
+            found += [(column, whole - r["roc_auc"]) for r in aucs(shuffled, "repeat").collect()]
+        else:
+            found.append((column, 0.0))
+    out = rows.sparkSession.createDataFrame(found, "feature string, lost double").groupBy("feature").agg(
+        F.avg("lost").alias("mean"), F.stddev_pop("lost").alias("std"))
     w = Window.orderBy(F.desc("mean"), F.asc("feature"))
     return out.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
-def shapley_values(model: PipelineModel, rows: DataFrame, spec: FeatureSpec,
-                   background: dict, id_col: str, permutations: int = 2,
-                   seed: int = 42) -> DataFrame:
-    """Per row and feature, sampled Shapley contributions to the class-1
-    probability against one background row: for each seeded feature order,
-    features switch from the background value to the row's value one at a
-    time and each takes the change in probability. Per order the values add
-    up exactly to p(row) - p(background). Returns (id, feature, phi)."""
-    feats = spec.columns()
-    nf = len(feats)
-    idx = F.sequence(F.lit(0), F.lit(nf - 1))
-    perm = F.transform(
-        F.array_sort(F.transform(idx, lambda j: F.struct(
-            F.xxhash64(F.lit(seed), F.col("_m"), F.col(id_col), j).alias("h"), j.alias("j")))),
-        lambda s: s["j"])
-    steps = (rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("_m"))
-             .withColumn("_perm", perm)
-             .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(nf)))))
-    cols = []
-    for j, f in enumerate(feats):
-        inside = F.array_position("_perm", F.lit(j)) <= F.col("_k")
-        b = background.get(f)
-        cols.append(F.when(inside, F.col(f)).otherwise(F.lit(b)).alias(f))
-    gen = steps.select(id_col, "_m", "_perm", "_k", *cols)
-    scored = model.transform(gen).select(id_col, "_m", "_perm", "_k",
-                                         vector_to_array("probability")[1].alias("_p"))
-    w = Window.partitionBy(id_col, "_m").orderBy("_k")
-    contrib = scored.withColumn("_d", F.col("_p") - F.lag("_p").over(w)).where(F.col("_k") > 0) \
-        .withColumn("_j", F.element_at("_perm", F.col("_k")))
-    names = F.array(*[F.lit(f) for f in feats])
-    return contrib.groupBy(id_col, "_j").agg(F.avg("_d").alias("phi")).select(
-        id_col, F.element_at(names, F.col("_j") + 1).alias("feature"), "phi")
-
-
-def shapley_ranking(phi: DataFrame) -> DataFrame:
+def tree_nodes(node) -> dict:
+    """A fitted tree as nested dicts: ``rows`` (training rows) and either ``value``, or
+    ``feature``, ``test`` (a threshold, or the categories that go left), ``left``, ``right``."""
+    out = {"rows": float(node.impurityStats().count())}
+    if node.getClass().getSimpleName() == "LeafNode":
+        return out | {"value": node.prediction()}
+    split = node.split()
+    by_category = split.getClass().getSimpleName() == "CategoricalSplit"
+    return out | {"feature": split.featureIndex(), "left": tree_nodes(node.leftChild()), "right": tree_nodes(node.rightChild()),
+                  "test": frozenset(split.leftCategories()) if by_category else split.threshold()}
+
+
+def _goes_left(test, values: np.ndarray) -> np.ndarray:
+    return np.isin(values, list(test)) if isinstance(test, frozenset) else values <= test
+
+
+class _Leaf:
+    """Path and Shapley table of one leaf. A path's features are numbered from 0; bit j of a
+    row's code tells whether it meets all conditions on feature j."""
+
+    def __init__(self, value: float, path: list[tuple]):
+        shares: dict[int, float] = {}
+        self.tests: dict[int, list] = {}
+        for feature, test, left, share in path:
+            shares[feature] = shares.get(feature, 1.0) * share
+            self.tests.setdefault(feature, []).append((test, left))
+        m, share = len(shares), np.array(list(shares.values()))
+        codes = np.arange(1 << m)[:, None] >> np.arange(m) & 1
+        self.value, self.expected = value, value * float(np.prod(share))
+        self.table = np.zeros((1 << m, m))
+        for j in range(m):
+            others = [i for i in range(m) if i != j]
+            for known in range(1 << len(others)):
+                part = [i for k, i in enumerate(others) if known >> k & 1]
+                weight = factorial(len(part)) * factorial(m - len(part) - 1) / factorial(m)
+                rest = np.prod([share[i] for i in others if i not in part])
+                self.table[:, j] += weight * rest * codes[:, part].all(axis=1) * (codes[:, j] - share[j]) * value
+
+
+def _leaves(node: dict, weight: float, path: list[tuple]) -> Iterator[_Leaf]:
+    if "value" in node:
+        yield _Leaf(weight * node["value"], path)
+        return
+    for side in ("left", "right"):
+        share = node[side]["rows"] / node["rows"]
+        yield from _leaves(node[side], weight, [*path, (node["feature"], node["test"], side == "left", share)])
+
+
+def _explain(leaves: list[_Leaf], width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            parts, score = np.zeros(x.shape), np.zeros(len(x))
+            for leaf in leaves:
+                code = np.zeros(len(x), np.int64)
+                for j, (feature, tests) in enumerate(leaf.tests.items()):
+                    meets = np.ones(len(x), bool)
+                    for test, left in tests:
+                        meets &= _goes_left(test, x[:, feature]) == left
+                    code |= meets.astype(np.int64) << j
+                for j, feature in enumerate(leaf.tests):
+                    parts[:, feature] += leaf.table[code, j]
+                score += np.where(code == (1 << len(leaf.tests)) - 1, leaf.value, 0.0)
+            offsets = pa.array(np.arange(len(x) + 1, dtype=np.int32) * width)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.ListArray.from_arrays(offsets, pa.array(parts.ravel())), pa.array(score)], ["id", "parts", "score"])
+
+    return run
+
+
+def shapley_values(model: PipelineModel, rows: DataFrame, id_col: str) -> tuple[DataFrame, float]:
+    """Exact Shapley values of a boosted-tree pipeline's raw score (above 0: default is
+    likelier than not). Returns a table of the id, ``parts`` (one contribution per
+    input feature, in the pipeline's order) and ``score``, and the base: the mean score
+    by training shares. A row's base and parts add up to its score."""
+    trees = model.stages[-1]
+    leaves = [leaf for tree, weight in zip(trees.trees, trees.treeWeights)
+              for leaf in _leaves(tree_nodes(tree._java_obj.rootNode()), weight, [])]
+    inputs = PipelineModel(model.stages[:-1]).transform(rows).select(F.col(id_col).alias("id"), vector_to_array("features").alias("x"))
+    kind = inputs.schema["id"].dataType.simpleString()
+    found = inputs.mapInArrow(_explain(leaves, trees.numFeatures), f"id {kind}, parts array<double>, score double")
+    return found.withColumnRenamed("id", id_col), sum(leaf.expected for leaf in leaves)
+
+
+def shapley_ranking(values: DataFrame, names: list[str]) -> DataFrame:
     """Features ranked by mean absolute Shapley value."""
-    out = phi.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_shap"),
-                                     F.avg("phi").alias("mean_shap"))
+    means = [F.struct(F.lit(n).alias("feature"), F.avg(F.abs(F.col("parts")[k])).alias("mean_abs_shap"),
+                      F.avg(F.col("parts")[k]).alias("mean_shap")) for k, n in enumerate(names)]
+    out = values.agg(F.array(*means).alias("m")).select(F.inline("m"))
     w = Window.orderBy(F.desc("mean_abs_shap"), F.asc("feature"))
     return out.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -3,43 +3,85 @@ logistic regression, their soft vote, and scoring helpers."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.prepare import FeatureSpec, linear_pipeline, tree_pipeline
+from creditlens.operators.prepare import FeatureSpec, linear_pipeline, tree_pipeline, tree_stages
+from creditlens.session import materialize
 
 LABEL = "target"
 WEIGHT = "_class_weight"
 #: Bins for numeric columns.
 MIN_BINS = 64
+#: Rows of one task in repeated fits, about.
+TASK_ROWS = 20_000
 
 
-def boosted_trees(spec: FeatureSpec, max_iter: int = 50, max_depth: int = 2,
-                  step_size: float = 0.1, subsampling: float = 0.8, weighted: bool = False,
-                  min_instances: int = 30, feature_fraction: str = "0.3", seed: int = 42):
+def boosted_classifier(max_iter: int = 50, max_depth: int = 2, step_size: float = 0.1, subsampling: float = 0.8,
+                       min_instances: int = 30, feature_fraction: str = "0.3", seed: int = 42) -> GBTClassifier:
     """Gradient-boosted trees; shallow trees on a share of the features each
-    round keep the model from chasing noise. With ``weighted`` the classes
-    weigh equally."""
-    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter,
-                        maxDepth=max_depth, stepSize=step_size, subsamplingRate=subsampling,
-                        minInstancesPerNode=min_instances,
-                        featureSubsetStrategy=feature_fraction, seed=seed)
+    round keep the model from chasing noise."""
+    return GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
+                         stepSize=step_size, subsamplingRate=subsampling, minInstancesPerNode=min_instances,
+                         featureSubsetStrategy=feature_fraction, seed=seed)
+
+
+def boosted_trees(spec: FeatureSpec, weighted: bool = False, **settings):
+    """`boosted_classifier` on raw columns. With ``weighted`` the classes weigh equally."""
+    gbt = boosted_classifier(**settings)
     if weighted:
         gbt.setWeightCol(WEIGHT)
     return tree_pipeline(spec, gbt)
 
 
-def random_forest(spec: FeatureSpec, num_trees: int = 100, max_depth: int = 6,
-                  subsampling: float = 0.8, seed: int = 42):
-    rf = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=num_trees,
-                                maxDepth=max_depth, subsamplingRate=subsampling,
-                                featureSubsetStrategy="sqrt", seed=seed)
-    return tree_pipeline(spec, rf)
+def forest_classifier(num_trees: int = 100, max_depth: int = 6, subsampling: float = 0.8,
+                      seed: int = 42) -> RandomForestClassifier:
+    return RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=num_trees, maxDepth=max_depth,
+                                  subsamplingRate=subsampling, featureSubsetStrategy="sqrt", seed=seed)
+
+
+def random_forest(spec: FeatureSpec, **settings):
+    """`forest_classifier` on raw columns."""
+    return tree_pipeline(spec, forest_classifier(**settings))
+
+
+@dataclass
+class TreeInputs:
+    """Stored feature vectors of labelled rows, for many fits of tree models. The
+    preparation only numbers the categories, so it can be shared between folds."""
+
+    rows: DataFrame
+    names: list[str]
+    bins: int
+
+    def scores(self, classifier, fit_on: Column, score: Column, keep: list[str], spec: FeatureSpec | None = None) -> DataFrame:
+        """Fit on some rows, on the columns of ``spec`` only, and score others."""
+        rows = self.rows
+        if spec is not None:
+            at = {n: k for k, n in enumerate(self.names)}
+            rows = VectorSlicer(inputCol="features", outputCol="_some", indices=[at[c] for c in spec.columns()]).transform(rows)
+            rows = rows.drop("features").withColumnRenamed("_some", "features")
+        model = classifier.setMaxBins(self.bins).fit(rows.where(fit_on))
+        return positive_probability(model, rows.where(score), keep)
+
+
+def tree_inputs(train: DataFrame, spec: FeatureSpec, keep: list[str]) -> TreeInputs:
+    """Prepare the labelled rows once. Few rows go into one file: a tree's many short jobs
+    then need one task each."""
+    train = train.where(F.col(LABEL).isNotNull())
+    stages, _ = tree_stages(spec)
+    prepared = Pipeline(stages=stages).fit(train)
+    widest = max([len(v) for s in prepared.stages if isinstance(s, StringIndexerModel) for v in s.labelsArray], default=0)
+    rows = prepared.transform(train).select(*keep, F.col(LABEL).cast("double").alias(LABEL), "features")
+    rows = rows.repartition(1 + train.count() // TASK_ROWS)
+    return TreeInputs(materialize(rows, train.sparkSession, "tree-inputs"), spec.columns(), max(MIN_BINS, widest + 2))
 
 
 def logistic_regression(spec: FeatureSpec, c: float = 0.005, l1_ratio: float = 0.0,

@@ -102,7 +102,7 @@ class FeatureSpec:
         return self.numeric + self.categorical
 
 
-def _tree_stages(spec: FeatureSpec) -> tuple[list, str]:
+def tree_stages(spec: FeatureSpec) -> tuple[list, str]:
     num = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {TREE_MISSING}D) AS `{c}__f`"
                     for c in spec.numeric)
     sql = f"SELECT *, {num} FROM __THIS__" if spec.numeric else "SELECT * FROM __THIS__"
@@ -120,7 +120,7 @@ def _tree_stages(spec: FeatureSpec) -> tuple[list, str]:
 def tree_pipeline(spec: FeatureSpec, classifier) -> Pipeline:
     """Trees see raw values: a missing number becomes a value below every
     real one, and null or unseen categories share one extra index."""
-    stages, _ = _tree_stages(spec)
+    stages, _ = tree_stages(spec)
     return Pipeline(stages=stages + [classifier])
 
 

@@ -8,6 +8,7 @@ evaluates many of them at once."""
 from __future__ import annotations
 
 import json
+import math
 import random
 import time
 from functools import reduce
@@ -18,21 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditlens.operators import explain as Ex
 from creditlens.operators import metrics as M
 from creditlens.operators import models as Mo
 from creditlens.operators import split as Sp
 from creditlens.operators.prepare import FeatureSpec
 from creditlens.plans.modeling import KEY, LABEL, application_frame, application_spec, drop_empty
-from creditlens.session import checkpoint_dir, materialize
+from creditlens.plans.scoring import default_model_dir
+from creditlens.session import materialize
 
 #: Model fits that share the cluster.
 FITS_AT_ONCE = 5
 
-MODEL_FACTORIES = {
-    "boosted_trees": lambda spec, n: Mo.boosted_trees(spec),
-    "random_forest": lambda spec, n: Mo.random_forest(spec),
-    "logistic_regression": lambda spec, n: Mo.logistic_regression(spec, n_rows=n),
-}
+TREE_MODELS = {"boosted_trees": Mo.boosted_classifier, "random_forest": Mo.forest_classifier}
 
 
 def labelled(spark: SparkSession, base_dir: str) -> tuple[DataFrame, FeatureSpec]:
@@ -40,28 +39,35 @@ def labelled(spark: SparkSession, base_dir: str) -> tuple[DataFrame, FeatureSpec
     return train, drop_empty(application_spec(train.columns), train)
 
 
-def holdout_scores(train: DataFrame, spec: FeatureSpec, factory, seed: int = 42) -> DataFrame:
-    """Fit on the 80% part of a stratified holdout, score the 20% part."""
-    parts = Sp.stratified_holdout(train, LABEL, KEY, 0.2, seed).cache()
-    fit_rows = parts.where(F.col("part") == "train")
-    model = Mo.fit(factory(spec, fit_rows.count()), fit_rows)
-    return Mo.positive_probability(model, parts.where(F.col("part") == "test"), [KEY, LABEL])
-
-
 def holdout_auc(scored: DataFrame) -> float:
     return M.auc_by_group(scored.withColumn("_g", F.lit(0)), "probability", LABEL,
                           ["_g"]).first()["roc_auc"]
 
 
-def fold_predictions(train: DataFrame, spec: FeatureSpec, factory, k: int = 5,
-                     seed: int = 42) -> DataFrame:
-    """One held-out probability per row: each fold scored by the model fitted
-    on the other folds (preparation fitted inside each fold)."""
+def folded_inputs(train: DataFrame, spec: FeatureSpec, k: int = 5, seed: int = 42) -> Mo.TreeInputs:
+    """Stored tree features of all labelled rows with their stratified fold."""
+    return Mo.tree_inputs(Sp.stratified_folds(train, LABEL, KEY, k, seed), spec, [KEY, "fold"])
+
+
+def tree_fold_predictions(inputs: Mo.TreeInputs, classifier, k: int = 5, spec: FeatureSpec | None = None) -> DataFrame:
+    """One held-out probability per row: each fold scored by a model fitted on the others,
+    on the columns of ``spec`` only."""
+    def held_out(f: int) -> DataFrame:
+        return inputs.scores(classifier(), F.col("fold") != f, F.col("fold") == f, [KEY, "fold", LABEL], spec)
+
+    return _written(side_by_side(held_out, range(k)), "fold_predictions")
+
+
+def fold_predictions(train: DataFrame, spec: FeatureSpec, name: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Held-out probabilities of a named model. What a preparation learns from values is
+    learned inside each fold."""
+    if name in TREE_MODELS:
+        return tree_fold_predictions(folded_inputs(train, spec, k, seed), TREE_MODELS[name], k)
     folded = materialize(Sp.stratified_folds(train, LABEL, KEY, k, seed), train.sparkSession, "folds")
 
     def held_out(f: int) -> DataFrame:
         fit_rows = folded.where(F.col("fold") != f)
-        model = Mo.fit(factory(spec, fit_rows.count()), fit_rows)
+        model = Mo.fit(Mo.logistic_regression(spec, n_rows=fit_rows.count()), fit_rows)
         return Mo.positive_probability(model, folded.where(F.col("fold") == f), [KEY, "fold", LABEL])
 
     return _written(side_by_side(held_out, range(k)), "fold_predictions")
@@ -96,7 +102,7 @@ def cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Mean and population std over five stratified folds of average
     precision, ROC AUC and macro F1 of the boosted-tree model."""
     train, spec = labelled(spark, base_dir)
-    preds = fold_predictions(train, spec, MODEL_FACTORIES["boosted_trees"], k)
+    preds = fold_predictions(train, spec, "boosted_trees", k)
     per_fold = fold_metrics(preds, [])
     metrics = ["average_precision", "roc_auc", "f1_macro"]
     wide = per_fold.agg(*[F.avg(m).alias(f"{m}__mean") for m in metrics],
@@ -111,7 +117,7 @@ def cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 def out_of_fold_predict(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Held-out boosted-tree probability per labelled application."""
     train, spec = labelled(spark, base_dir)
-    preds = fold_predictions(train, spec, MODEL_FACTORIES["boosted_trees"], k)
+    preds = fold_predictions(train, spec, "boosted_trees", k)
     return preds.select(KEY, F.col("fold").cast("bigint").alias("fold"), LABEL, "probability")
 
 
@@ -150,7 +156,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
             if name == "knn_classify":
                 preds = _knn_fold_predictions(spark, train, k)
             else:
-                preds = fold_predictions(train, spec, MODEL_FACTORIES[name], k)
+                preds = fold_predictions(train, spec, name, k)
             m = fold_metrics(preds, []).agg(F.avg("accuracy").alias("accuracy"),
                                            F.avg("roc_auc").alias("roc_auc"),
                                            F.avg("f1_macro").alias("f1_macro")).first()
@@ -208,8 +214,10 @@ def feature_set_ablation(spark: SparkSession, base_dir: str, k: int = 5) -> Data
         sets[(fam, "added")] = _merge([fams["base"]] + ([] if fam == "base" else [fams[fam]]))
         sets[(fam, "removed")] = _merge([s for f, s in fams.items() if f != fam])
 
+    inputs = folded_inputs(matrix, sets["full", "all"], k)
+
     def measured(change: tuple) -> tuple:
-        preds = fold_predictions(matrix, sets[change], MODEL_FACTORIES["boosted_trees"], k)
+        preds = tree_fold_predictions(inputs, Mo.boosted_classifier, k, sets[change])
         m = M.auc_by_group(preds, "probability", LABEL, ["fold"]).agg(
             F.avg("roc_auc").alias("m"), F.stddev_pop("roc_auc").alias("s")).first()
         return *change, m["m"], m["s"]
@@ -224,56 +232,85 @@ def feature_set_ablation(spark: SparkSession, base_dir: str, k: int = 5) -> Data
 # --- tuning -----------------------------------------------------------------------------
 
 TRIAL_SCHEMA = "trial bigint, params string, roc_auc double"
+#: Trials drawn together, and the share of them that goes on with three times the trees.
+WAVE, SURVIVORS = 10, 3
+
+#: Boosted-tree settings by kind of range.
+RANGES = {
+    "max_iter": ("integer", 18, 90),
+    "max_depth": ("integer", 2, 4),
+    "step_size": ("log", 0.02, 0.3),
+    "subsampling": ("float", 0.5, 1.0),
+    "min_instances": ("integer", 5, 60),
+    "feature_fraction": ("choice", "0.1", "0.3", "sqrt", "all"),
+}
 
 
-def sample_params(rng: random.Random) -> dict:
-    """One draw of boosted-tree settings: integer, float, log-scaled and
-    categorical ranges."""
-    return {
-        "max_iter": rng.randint(10, 40),
-        "max_depth": rng.randint(2, 5),
-        "step_size": round(10 ** rng.uniform(-1.7, -0.5), 5),
-        "subsampling": round(rng.uniform(0.5, 1.0), 3),
-        "min_instances": rng.randint(5, 30),
-        "feature_fraction": rng.choice(["0.3", "0.5", "sqrt", "all"]),
-    }
+def draw_settings(rng: random.Random, near: dict | None = None) -> dict:
+    """Settings from anywhere in the ranges, or near given ones."""
+    out = {}
+    for name, (kind, *limits) in RANGES.items():
+        if kind == "choice":
+            out[name] = near[name] if near and rng.random() < 0.7 else rng.choice(limits)
+            continue
+        low, high = (math.log(x) for x in limits) if kind == "log" else limits
+        value = rng.uniform(low, high)
+        if near:
+            value = min(high, max(low, rng.gauss(math.log(near[name]) if kind == "log" else near[name], (high - low) / 8)))
+        out[name] = round(value) if kind == "integer" else round(math.exp(value) if kind == "log" else value, 5)
+    return out
 
 
 def tune_hyperparameters(spark: SparkSession, base_dir: str, n_trials: int = 50,
-                         trials_path: str | None = None, seed: int = 42,
-                         parallelism: int = 4) -> DataFrame:
-    """Seeded random search of boosted-tree settings on one stratified
-    holdout, maximising ROC AUC. Trials are saved as Parquet; a rerun reads
-    them, continues the numbering and the seeded draw sequence, and the best
-    settings are applied to a final model fitted on every labelled row."""
-    from concurrent.futures import ThreadPoolExecutor
+                         trials_path: str | None = None, seed: int = 42) -> DataFrame:
+    """Search of boosted-tree settings on one stratified holdout, by ROC AUC.
+
+    Trials come in waves. The first wave draws from the whole ranges, later ones also near
+    the best settings so far. All start with a ninth of their trees; the best three of
+    ten go on with a third, the best one with all. ``max_iter`` in ``params`` is the number of
+    trees that the trial's ``roc_auc`` belongs to. Trials are saved as Parquet after
+    each wave, in a folder that belongs to the training rows; a rerun goes on from them. A
+    final model with the best settings is fitted on every labelled row and saved beside
+    them."""
     train, spec = labelled(spark, base_dir)
-    path = trials_path or f"{checkpoint_dir(spark)}/tuning_trials"
-    try:
-        done = spark.read.parquet(path).collect()
-    except Exception:
-        done = []
-    start = max([r["trial"] for r in done], default=-1) + 1
-    parts = Sp.stratified_holdout(train, LABEL, KEY, 0.2, seed).cache()
-    fit_rows = parts.where(F.col("part") == "train").withColumn(LABEL, F.col(LABEL).cast("double")).cache()
-    test_rows = parts.where(F.col("part") == "test").cache()
-    fit_rows.count()
-
-    def run(trial: int):
-        params = sample_params(random.Random(seed * 100003 + trial))
-        model = Mo.boosted_trees(spec, **params).fit(fit_rows)
-        scored = Mo.positive_probability(model, test_rows, [KEY, LABEL])
-        return trial, json.dumps(params, sort_keys=True), holdout_auc(scored)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        new = list(pool.map(run, range(start, start + n_trials)))
-    spark.createDataFrame(new, TRIAL_SCHEMA).write.mode("append").parquet(path)
-    trials = [(r["trial"], r["params"], r["roc_auc"]) for r in done] + new
-    best = max(trials, key=lambda t: (t[2] if t[2] is not None else -1, -t[0]))
+    path = trials_path or default_model_dir(spark, "tuning", train, spec)
+    inputs = Mo.tree_inputs(Sp.stratified_holdout(train, LABEL, KEY, 0.2, seed), spec, [KEY, "part"])
+    trials = saved_trials(spark, f"{path}/trials")
+
+    def measured(settings: dict) -> tuple[float, dict]:
+        scored = inputs.scores(Mo.boosted_classifier(**settings), F.col("part") == "train", F.col("part") == "test", [KEY, LABEL])
+        return holdout_auc(scored), settings
+
+    for begin in range(0, n_trials, WAVE):
+        first = max([t for t, _, _ in trials], default=-1) + 1
+        best = sorted(trials, key=lambda t: (-t[2], t[0]))[:5]
+        wave = []
+        for k in range(min(WAVE, n_trials - begin)):
+            rng = random.Random(f"{seed}:{first + k}")
+            near = json.loads(rng.choice(best)[1]) if best and k % 3 else None
+            wave.append(draw_settings(rng, near))
+        results: list = [None] * len(wave)
+        going = list(range(len(wave)))
+        for share in (9, 3, 1):
+            shorter = [wave[k] | {"max_iter": max(2, wave[k]["max_iter"] // share)} for k in going]
+            for k, result in zip(going, side_by_side(measured, shorter)):
+                results[k] = max([r for r in (results[k], result) if r], key=lambda r: r[0])
+            going = sorted(going, key=lambda k: -results[k][0])[:max(1, len(going) * SURVIVORS // WAVE)]
+        new = [(first + k, json.dumps(s, sort_keys=True), auc) for k, (auc, s) in enumerate(results)]
+        spark.createDataFrame(new, TRIAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/trials")
+        trials += new
+    best = max(trials, key=lambda t: (t[2], -t[0]))
     final = Mo.fit(Mo.boosted_trees(spec, **json.loads(best[1])), train)
-    final.write().overwrite().save(f"{path}_best_model")
-    out = spark.createDataFrame(trials, TRIAL_SCHEMA)
-    return out.withColumn("best", F.col("trial") == F.lit(best[0]))
+    final.write().overwrite().save(f"{path}/best-model")
+    return spark.createDataFrame(trials, TRIAL_SCHEMA).withColumn("best", F.col("trial") == F.lit(best[0]))
+
+
+def saved_trials(spark: SparkSession, path: str) -> list[tuple]:
+    """Trials of earlier runs; none if the folder does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return []
+    return [tuple(r) for r in spark.read.schema(TRIAL_SCHEMA).parquet(path).orderBy("trial").collect()]
 
 
 # --- explanation ------------------------------------------------------------------------
@@ -288,10 +325,9 @@ def _holdout_model(spark, base_dir, seed=42):
 def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 10) -> DataFrame:
     """ROC AUC lost on the holdout when each feature is shuffled, ten
     seeded repeats, ranked."""
-    from creditlens.operators.explain import permutation_importance as perm
     model, held, spec, _ = _holdout_model(spark, base_dir)
     rows = held.select(KEY, LABEL, *spec.columns())
-    return perm(model, rows, spec, KEY, LABEL, repeats)
+    return Ex.permutation_importance(model, rows, spec, KEY, LABEL, repeats)
 
 
 def feature_importances(model, spec: FeatureSpec) -> list[tuple[str, float]]:
@@ -312,15 +348,30 @@ def gain_importance(spark: SparkSession, base_dir: str) -> DataFrame:
         Window.orderBy(F.desc("gain"), F.asc("feature"))).cast("bigint"))
 
 
-def shapley_ranking(spark: SparkSession, base_dir: str, permutations: int = 2) -> DataFrame:
-    """Sampled per-row Shapley values of the boosted-tree model for every
-    labelled application, against the training medians and modes, ranked by
-    mean absolute value per feature."""
-    from creditlens.operators import prepare as P
-    from creditlens.operators.explain import shapley_ranking as rank, shapley_values
+def shapley_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features ranked by their mean absolute Shapley value in the boosted-tree model's
+    raw score, over every labelled application."""
+    train, spec = labelled(spark, base_dir)
+    model = Mo.fit(Mo.boosted_trees(spec), train)
+    values, _ = Ex.shapley_values(model, train.select(KEY, *spec.columns()), KEY)
+    return Ex.shapley_ranking(values, spec.columns())
+
+
+def decision_reasons(spark: SparkSession, base_dir: str, n_reasons: int = 3) -> DataFrame:
+    """For every application to be scored, the columns that raise its predicted default
+    risk most, as the reasons a lender gives for a refusal.
+
+    One row per application and ``rank``: the ``feature`` and its exact Shapley value
+    (``contribution``) in the raw ``score``, ties by name. ``base`` is the score before
+    anything is known of an application, ``rest`` what the columns not listed add."""
     train, spec = labelled(spark, base_dir)
     model = Mo.fit(Mo.boosted_trees(spec), train)
-    background = {**P.fit_medians(train, spec.numeric), **P.fit_modes(train, spec.categorical)}
-    phi = shapley_values(model, train.select(KEY, *spec.columns()), spec, background, KEY,
-                         permutations)
-    return rank(phi)
+    values, base = Ex.shapley_values(model, application_frame(spark, base_dir, "application_test"), KEY)
+    names = F.array(*map(F.lit, spec.columns()))
+    parts = F.transform(F.arrays_zip(F.col("parts"), names.alias("names")),
+                        lambda x: F.struct((-x["parts"]).alias("less"), x["names"].alias("feature")))
+    top = values.select(KEY, "score", F.slice(F.array_sort(parts), 1, n_reasons).alias("top"))
+    listed = F.aggregate("top", F.lit(0.0), lambda total, x: total - x["less"])
+    return top.select(KEY, "score", (F.col("score") - F.lit(base) - listed).alias("rest"), F.posexplode("top").alias("at", "x")).select(
+        KEY, (F.col("at") + 1).cast("bigint").alias("rank"), "x.feature", (-F.col("x.less")).alias("contribution"), "score",
+        F.lit(base).alias("base"), "rest")

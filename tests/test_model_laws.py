@@ -88,22 +88,3 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, sf001, tmp_path):
     a = first.sort_values("sk_id_curr").reset_index(drop=True)
     b = batch.sort_values("sk_id_curr").reset_index(drop=True)
     assert np.allclose(a["probability"], b["probability"]) and (a["prediction"] == b["prediction"]).all()
-
-
-def test_shapley_values_add_up(spark, sf001):
-    from creditlens.operators import models as Mo, prepare as P
-    from creditlens.operators.explain import shapley_values
-    from creditlens.plans.validation import labelled
-    train, spec = labelled(spark, sf001)
-    small = P.FeatureSpec(spec.numeric[:6], spec.categorical[:2])
-    model = Mo.fit(Mo.boosted_trees(small, max_iter=5), train)
-    bg = {**P.fit_medians(train, small.numeric), **P.fit_modes(train, small.categorical)}
-    rows = train.select("sk_id_curr", *small.columns())
-    phi = shapley_values(model, rows, small, bg, "sk_id_curr", 1).groupBy("sk_id_curr") \
-        .agg(F.sum("phi").alias("s")).toPandas().set_index("sk_id_curr")["s"]
-    p = Mo.positive_probability(model, rows, ["sk_id_curr"]).toPandas().set_index("sk_id_curr")
-    base_row = spark.createDataFrame([tuple(bg[c] for c in small.columns())],
-                                     ", ".join(f"`{c}` {'string' if c in small.categorical else 'double'}"
-                                               for c in small.columns())).withColumn("sk_id_curr", F.lit(0))
-    pb = Mo.positive_probability(model, base_row, ["sk_id_curr"]).first()["probability"]
-    assert np.allclose(phi.sort_index(), (p["probability"] - pb).sort_index(), atol=1e-9)

@@ -180,17 +180,11 @@ def _family_matrix(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[
     from creditlens.sources.schema import BUILDING_CATEGORICAL, BUILDING_NUMERIC
     train, spec = labelled(spark, base_dir)
     prev = {c.name: c for c in previous_children(spark, base_dir)}
-    groups = {"bureau": [bureau_child(spark, base_dir)],
-              "previous_application": [prev["previous_application"]],
-              "installments_payments": [prev["installments_payments"]]}
-    matrix = train
-    fams: dict[str, FeatureSpec] = {}
-    for fam, children in groups.items():
-        agg = aggregate_children(children)
-        cols = [c for c in agg.columns if c != KEY]
-        renamed = agg.select(KEY, *[F.col(c).alias(f"{fam}__{c}") for c in cols])
-        matrix = matrix.join(renamed, KEY, "left")
-        fams[fam] = FeatureSpec([f"{fam}__{c}" for c in cols])
+    children = [bureau_child(spark, base_dir), prev["previous_application"], prev["installments_payments"]]
+    for child in children:
+        child.prefix = child.name
+    matrix = aggregate_children(children, base=train)
+    fams = {c.name: FeatureSpec([n for n in matrix.columns if n.startswith(f"{c.name}_")]) for c in children}
     building = set(BUILDING_NUMERIC) | set(BUILDING_CATEGORICAL)
     fams["building"] = FeatureSpec([c for c in spec.numeric if c in building],
                                    [c for c in spec.categorical if c in building])

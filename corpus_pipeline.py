@@ -19,10 +19,11 @@ from creditlens.session import materialize
 
 
 def _matched(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Join documents with rows that name them by ``doc_id`` and ``text_key``."""
-    rows = rows.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
-    return docs.join(rows, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                     & (F.xxhash64("text") == F.col("_text_key")), how)
+    """Join documents with rows that name them by ``doc_id`` and ``text_key``. The
+    documents' columns are in ``doc``, so theirs can have any names."""
+    docs = docs.select(F.struct("*").alias("doc"))
+    return docs.join(rows, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+                     & F.xxhash64("doc.text").eqNullSafe(F.col("text_key")), how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -34,30 +35,36 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-copies."""
+    """Keep one document of every group of near-copies: the one with the smallest id, if
+    any has one. Texts without words are no copies of each other unless equal in id
+    and text; repeated rows leave one."""
     groups = near_duplicates(spark, docs)
-    worded = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("d"))
-    stay = worded.select("d.*").unionByName(groups.where("n_shingles = 0").select("doc_id", "text_key").distinct())
-    return _matched(docs, stay, "inner").dropDuplicates(["_doc_id", "_text_key"]).select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("d")
+    worded = groups.where("component is not null").groupBy("component").agg(first).select("d.doc_id", "d.text_key")
+    stay = worded.unionByName(groups.where("component is null").select("doc_id", "text_key").distinct())
+    return _matched(docs, stay, "inner").dropDuplicates(["doc_id", "text_key"]).select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
+    """Drop documents that hold benchmark items. Documents without text stay, and so do
+    all if there are no items."""
     found = find_benchmark_passages(spark, docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return _matched(docs, found.select("doc_id", "text_key").distinct(), "left_anti").select(docs.columns)
+    return _matched(docs, found.select("doc_id", "text_key").distinct(), "left_anti").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out whole documents as the source weights ask: each comes as
-    often as the mix takes its words, rounded."""
+    often as the mix takes its words, rounded. Documents without words have none to take
+    and go; those without a source form one of their own."""
     mix = mix_sources(spark, docs).groupBy("doc_id", "text_key").agg(
-        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_times"))
-    return (_matched(docs, mix.where("_times > 0"), "inner")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns))
+        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times"))
+    return (_matched(docs, mix.where("times > 0"), "inner")
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*"))
 
 
 def token_files(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Write the corpus as token-id files and return each document's place in them."""
+    """Write the corpus as token-id files and return each document's place in them. A
+    null text gives the end id alone; an empty table gives files without documents."""
     return encode_documents(spark, docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2)
 
 

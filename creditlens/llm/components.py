@@ -8,11 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.session import materialize
 
+#: Nodes of one side of a block that are compared at once.
+BLOCK = 1024
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -47,35 +52,55 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def linked_groups(spark: SparkSession, keyed: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(spark: SparkSession, keyed: DataFrame, confirmed: Callable[[DataFrame], DataFrame],
+                  sketches: DataFrame, close: Callable[[list, list], np.ndarray]) -> DataFrame:
     """Components of the links between nodes that share a key.
 
     ``keyed`` has ``key`` and ``node`` (longs); ``confirmed`` keeps the real links of a
     table of pairs ``a``, ``b``. Nodes are first compared with the smallest node under
-    the key. Only where a key then still holds nodes of different components are
-    these compared with each other, so a large group is never turned into all its
-    pairs, and no link between two components is missed. Returns ``node`` and
-    ``root`` of linked nodes."""
+    the key. Where a key then still holds nodes of different components, these are
+    compared by their ``sketch`` (``sketches`` has one per ``node``) in blocks of bounded
+    size. Only pairs that ``close`` finds possible leave a block: it takes the sketches of two
+    blocks and returns a matrix that is true wherever there may be a link. A phrase that
+    many different texts share thus costs comparisons of sketches, but no pairs. Returns
+    ``node`` and ``root`` of linked nodes."""
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     met = materialize(keyed.join(hubs.select("key", "hub"), "key").distinct(), spark, "met")
     stars = materialize(met.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
                         .distinct(), spark, "stars")
     links = materialize(confirmed(stars), spark, "confirmed")
     roots = connected_components(spark, links)
-    rest = materialize(_across(met, roots).join(stars, ["a", "b"], "left_anti"), spark, "across")
+    rest = materialize(_across(spark, met, roots, sketches, close).join(stars, ["a", "b"], "left_anti"), spark, "across")
     if rest.isEmpty():
         return roots
     return connected_components(spark, links.unionByName(confirmed(rest)))
 
 
-def _across(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a key but no component yet. The largest component under
-    a key is only paired with the others' members, never with itself."""
+def _across(spark: SparkSession, met: DataFrame, roots: DataFrame, sketches: DataFrame, close: Callable) -> DataFrame:
+    """Possible links between nodes that share a key but no component yet. A key with
+    many nodes is cut into blocks of its own; keys with few share a group."""
     placed = met.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = placed.groupBy("key", "root").count()
-    mixed = (sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
-                                      F.count("*").alias("roots")).where("roots > 1"))
-    placed = placed.join(mixed.select("key", "main"), "key")
-    others = placed.where("root <> main").select("key", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    pairs = others.join(placed, "key").where("x_root <> root")
-    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    sizes = placed.groupBy("key").agg(F.count("*").alias("members"), F.min("root").alias("least"), F.max("root").alias("most"))
+    mixed = materialize(placed.join(sizes.where("least < most").select("key", "members"), "key"), spark, "mixed")
+    groups = 1 + mixed.count() // BLOCK
+    blocks = F.ceil(F.col("members") / BLOCK)
+    homes = (mixed.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(groups))).alias("home"),
+                     F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "key", "node", "root")
+             .join(sketches, "node"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        key, own, node, root = (table[c].to_numpy() for c in ("key", "own", "node", "root"))
+        sketch, x, y = table["sketch"].to_pylist(), table["x"][0].as_py(), table["y"][0].as_py()
+        order = np.argsort(key, kind="stable")
+        found = []
+        for same in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+            left, right = same[own[same] == x], same[own[same] == y]
+            if len(left) and len(right):
+                i, j = np.nonzero(close([sketch[k] for k in left], [sketch[k] for k in right]) & (root[left][:, None] != root[right]))
+                found.append(np.sort(np.column_stack([node[left[i]], node[right[j]]]), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return homes.groupBy("home", "x", "y").applyInArrow(compare, "a long, b long").distinct()

@@ -107,7 +107,16 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, *, id_col: str
                 .join(nodes.select(F.col("node").alias("b"), F.col("vector").alias("v")), "b")
                 .where(F.size("u") == F.size("v")).mapInPandas(alike, "a long, b long"))
 
-    groups = nodes.join(linked_groups(spark, keyed, confirmed), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    def close(left: list, right: list) -> np.ndarray:
+        out = np.zeros((len(left), len(right)), bool)
+        for width in {len(v) for v in left}:
+            i, j = ([k for k, v in enumerate(side) if len(v) == width] for side in (left, right))
+            if j:
+                out[np.ix_(i, j)] = _matrix([left[k] for k in i]) @ _matrix([right[k] for k in j]).T >= cosine - 1e-9
+        return out
+
+    linked = linked_groups(spark, keyed, confirmed, nodes.select("node", F.col("vector").alias("sketch")), close)
+    groups = nodes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = groups.groupBy("root").agg(F.count("*").alias("members"), F.min("least_id").alias("component_id"))
     groups = materialize(groups.join(sizes, "root"), spark, "groups")
     counted = groups.join(_link_counts(groups.where("members > 1"), cosine), "node", "left")
@@ -121,9 +130,10 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, *, id_col: str
 def _link_counts(groups: DataFrame, cosine: float) -> DataFrame:
     """Linked vectors of each node, copies counted. All its links lie in its own
     component, which is compared block by block; only counts leave a block. Small
-    components share a block."""
+    components share blocks of about as many vectors as one side of a large one's."""
     blocks = F.ceil(F.col("members") / BLOCK)
-    placed = (groups.withColumn("home", F.when(blocks > 1, F.col("root")).otherwise(-F.pmod(F.xxhash64("root"), F.lit(4096)) - 1))
+    shared = 1 + groups.where(blocks == 1).count() // BLOCK
+    placed = (groups.withColumn("home", F.when(blocks > 1, F.col("root")).otherwise(-F.pmod(F.xxhash64("root"), F.lit(shared)) - 1))
               .withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("home", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own",

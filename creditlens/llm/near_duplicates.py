@@ -8,9 +8,11 @@ meets under a common key. At a similarity of 0.8, a pair has no such chunk with
 a probability of about one in a million.
 
 Documents with equal sets are one class from the start. Classes that meet are
-first compared with the smallest class under the key; only where a key still
-holds classes of different components are the rest compared. Copies by the
-thousand thus never become all pairs, and no possible link is left out."""
+first compared with the smallest class under the key. Only where a key still
+holds classes of different components are their signatures compared, in blocks
+that pass on the pairs within the signature distance. Copies by the thousand, or
+different texts around one common passage, thus never become all pairs, and no
+possible link is left out."""
 
 from __future__ import annotations
 
@@ -55,9 +57,18 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _within_distance(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Which signatures (a byte per value) differ in fewer than ``2 * CHUNKS`` values."""
+    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (left, right))
+    same = np.zeros((len(x), len(y)), np.uint8)
+    for k in range(x.shape[1]):
+        same += x[:, k][:, None] == y[:, k]
+    return same > x.shape[1] - 2 * CHUNKS
+
+
 def _summaries(shingle: int):
     schema = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
-                        ("set_a", pa.int64()), ("set_b", pa.int64()), ("keys", pa.list_(pa.int64()))])
+                        ("set_a", pa.int64()), ("set_b", pa.int64()), ("keys", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,15 +81,19 @@ def _summaries(shingle: int):
                 first = np.searchsorted(texts, filled)
                 sums = np.zeros((2, n), np.uint64)
                 keys, ends = np.empty(0, np.uint64), np.zeros(n + 1, np.int32)
+                sketches = np.full(n, None, object)
                 if len(filled):
                     sums[0, filled] = np.add.reduceat(hashes, first)
                     sums[1, filled] = np.add.reduceat(ta.mix(hashes + np.uint64(1)), first)
-                    keys = chunk_keys(signatures(hashes, first)).ravel()
+                    values = signatures(hashes, first)
+                    keys = chunk_keys(values).ravel()
+                    sketches[filled] = [v.tobytes() for v in values.astype(np.uint8)]
                     ends[1:] = np.cumsum((counts > 0) * CHUNKS * WIDTH)
                 yield pa.RecordBatch.from_arrays(
                     [piece["id"], piece["text_key"], pa.array(counts), pa.array(sums[0].view(np.int64)),
                      pa.array(sums[1].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))], schema=schema)
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64))), pa.array(sketches, pa.binary())],
+                    schema=schema)
 
     return run
 
@@ -113,8 +128,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
     ``percent`` per cent of their union, directly or through others.
 
     Returns one row per input row: the id, ``text_key`` (xxhash64 of the text),
-    ``n_shingles``, ``component_id`` (smallest id reachable, itself included) and
-    ``kept`` (whether the row's id is that one). A text without words (or null)
+    ``n_shingles``, ``component_id`` (smallest id reachable, itself included),
+    ``component`` (a number of the group's own, whatever its ids; null without words) and
+    ``kept`` (whether the row's id is the component's). A text without words (or null)
     has no shingles and links with nothing. Repeated rows fall in one group. Rows
     without an id take part in linking; a group of only such rows has a null
     ``component_id`` and keeps them. Other columns are not read."""
@@ -122,7 +138,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("text_key"))
     summaries = materialize(rows.mapInArrow(
-        _summaries(shingle), "id long, text_key long, n_shingles long, set_a long, set_b long, keys array<long>"),
+        _summaries(shingle), "id long, text_key long, n_shingles long, set_a long, set_b long, keys array<long>, sketch binary"),
         spark, "summaries")
     worded = summaries.where("n_shingles > 0")
     classes = materialize(
@@ -130,9 +146,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
         .agg(F.min(F.struct("id", "text_key")).alias("shown"), F.min("id").alias("least_id"))
         .withColumn("node", F.monotonically_increasing_id()), spark, "classes")
     shown = classes.select("node", "set_a", "set_b", "shown.id", "shown.text_key")
-    keyed = (worded.join(shown, [worded.set_a == shown.set_a, worded.set_b == shown.set_b,
+    named = (worded.join(shown, [worded.set_a == shown.set_a, worded.set_b == shown.set_b,
                                  worded.id.eqNullSafe(shown.id), worded.text_key == shown.text_key])
-             .select("node", F.explode("keys").alias("key")))
+             .select("node", "keys", "sketch"))
+    keyed = named.select("node", F.explode("keys").alias("key"))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = wanted.join(shown.select("node", "id", "text_key"), "node")
@@ -144,17 +162,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
                 .mapInArrow(_similar(shingle, percent), "a long, b long"))
 
-    roots = linked_groups(spark, keyed, confirmed)
+    roots = linked_groups(spark, keyed, confirmed, named.select("node", "sketch").dropDuplicates(["node"]), _within_distance)
     groups = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = groups.join(least, "root").select("set_a", "set_b", "component_id")
+    named = groups.join(least, "root").select("set_a", "set_b", "component_id", F.col("root").alias("component"))
     out = summaries.join(named, ["set_a", "set_b"], "left").withColumn(
         "component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
-    return out.select(F.col("id").alias(id_col), "text_key", "n_shingles", "component_id",
+    return out.select(F.col("id").alias(id_col), "text_key", "n_shingles", "component_id", "component",
                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-copies among all documents: four-word shingles, 80 per cent shared."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return near_duplicates(spark, docs, shingle=4).drop("text_key")
+    return near_duplicates(spark, docs, shingle=4).drop("text_key", "component")

@@ -115,10 +115,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id",
                                          F.explode(F.sequence(first, last)).alias("block"))
            .withColumn("from", F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0)))
            .withColumn("to", F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))))
-    taken = (cut.join(uses, ["source_no", "block"]).groupBy("source_no", "stripe", "place")
+    # Both sides grow with the corpus, which Spark's size estimates do not see.
+    taken = (cut.join(uses.hint("merge"), ["source_no", "block"]).groupBy("source_no", "stripe", "place")
              .agg(F.sum((F.col("to") - F.col("from")) * F.col("uses")
                         + F.greatest(F.least("to", "left") - F.col("from"), F.lit(0))).alias("taken")))
-    return (laid.join(taken, ["source_no", "stripe", "place"], "left")
+    return (laid.join(taken.hint("merge"), ["source_no", "stripe", "place"], "left")
             .select(F.col("id").alias(id_col), "text_key", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 

@@ -33,6 +33,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``id`` and ``text`` to ``id`` and ``tokens``: little-endian ids, then ``end_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier work left in this worker
         model = word_tokenizer(tokenizer)
         end = np.array([end_id], model.dtype).tobytes()
         for batch in batches:

@@ -8,8 +8,10 @@ from functools import cache
 
 import numpy as np
 
-#: Words kept per worker; later ones are encoded whenever they occur.
-CACHE_WORDS = 1_000_000
+#: Memory for the words that a worker keeps, about; later ones are encoded whenever they occur.
+CACHE_BYTES = 100 << 20
+#: What a word and its ids take beside their own bytes.
+_ENTRY_BYTES = 180
 #: ASCII punctuation that ends a word without changing its letters' tokens.
 _TAIL = b".,;:!?|*$%&#)\""
 #: Byte-level models show bytes without a printable Latin-1 character as U+0100 and up, in order.
@@ -30,6 +32,7 @@ class WordTokenizer:
         self.vocabulary = self._model.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
         self._words: dict[bytes, bytes] = {}
+        self._held = 0
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         found = self._model.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -61,8 +64,9 @@ class WordTokenizer:
             ids = self._word_ids(list(parts))
             ids = {w: (ids.get(c) or known.get(c, b"")) + (ids.get(w[len(c):]) or known.get(w[len(c):], b""))
                    for w, c in cores.items()} | ids
-            if len(known) < CACHE_WORDS:
+            if self._held < CACHE_BYTES:
                 known.update(ids)
+                self._held += sum(map(len, ids)) + sum(map(len, ids.values())) + _ENTRY_BYTES * len(ids)
             else:
                 known = _Both(known, ids)
         return [self._ids([t])[0] if b"<|" in t else b"".join(map(known.__getitem__, words))

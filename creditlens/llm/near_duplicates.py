@@ -10,7 +10,7 @@ a probability of about one in a million.
 Documents with equal sets are one class from the start. Classes that meet are
 first compared with the smallest class under the key. Only where a key still
 holds classes of different components are their signatures compared, in blocks
-that pass on the pairs within the signature distance. Copies by the thousand, or
+that pass on the pairs within the signature distance whose smallest shingle hashes agree. Copies by the thousand, or
 different texts around one common passage, thus never become all pairs, and no
 possible link is left out."""
 
@@ -28,6 +28,8 @@ from creditlens.llm.components import linked_groups
 from creditlens.session import materialize
 
 CHUNKS, WIDTH, BITS = 8, 4, 20
+#: Smallest shingle hashes kept of each text, to judge pairs before their texts are read.
+SAMPLE = 256
 
 _SEEDS = np.random.default_rng(30_011).integers(1, 1 << 32, CHUNKS * WIDTH, dtype=np.uint32) | np.uint32(1)
 
@@ -57,13 +59,39 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _within_distance(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Which signatures (a byte per value) differ in fewer than ``2 * CHUNKS`` values."""
-    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (left, right))
-    same = np.zeros((len(x), len(y)), np.uint8)
-    for k in range(x.shape[1]):
-        same += x[:, k][:, None] == y[:, k]
-    return same > x.shape[1] - 2 * CHUNKS
+def _possible(percent: int):
+    """Whether sketches allow a similarity of ``percent``: signatures that differ in fewer than
+    ``2 * CHUNKS`` values, and enough in common among the smallest shingle hashes. These are
+    the whole set of a short text, and a fair sample of a long one's: a pair that is similar
+    enough falls five standard deviations below its share less than once in a million."""
+
+    def close(left: list[bytes], right: list[bytes]) -> np.ndarray:
+        size = CHUNKS * WIDTH
+        x, y = (np.frombuffer(b"".join(s[:size] for s in side), np.uint8).reshape(len(side), size) for side in (left, right))
+        same = np.zeros((len(x), len(y)), np.uint8)
+        for k in range(size):
+            same += x[:, k][:, None] == y[:, k]
+        found = same > size - 2 * CHUNKS
+        i, j = np.nonzero(found)
+        samples = []
+        for side in (left, right):
+            least = np.full((len(side), SAMPLE), np.iinfo(np.uint32).max, np.uint32)
+            for row, sketch in zip(least, side):
+                own = np.frombuffer(sketch, np.uint32, offset=size)
+                row[:len(own)] = own
+            samples.append(least)
+        for at in range(0, len(i), 2048):
+            u, v = samples[0][i[at:at + 2048]], samples[1][j[at:at + 2048]]
+            reach = np.minimum(u[:, -1], v[:, -1])[:, None]  # both samples are complete up to here
+            both = np.sort(np.concatenate([u, v], axis=1), axis=1)
+            real = both[:, 1:] < np.iinfo(np.uint32).max
+            shared = ((both[:, 1:] == both[:, :-1]) & real).sum(axis=1)
+            union = ((both <= reach) & (both < np.iinfo(np.uint32).max)).sum(axis=1) - shared
+            slack = np.where(reach[:, 0] < np.iinfo(np.uint32).max, 5 * np.sqrt(union * percent * (100 - percent)) / 100, 0)
+            found[i[at:at + 2048], j[at:at + 2048]] = shared + slack + 1e-6 >= union * percent / 100
+        return found
+
+    return close
 
 
 def _summaries(shingle: int):
@@ -87,7 +115,9 @@ def _summaries(shingle: int):
                     sums[1, filled] = np.add.reduceat(ta.mix(hashes + np.uint64(1)), first)
                     values = signatures(hashes, first)
                     keys = chunk_keys(values).ravel()
-                    sketches[filled] = [v.tobytes() for v in values.astype(np.uint8)]
+                    high = (hashes >> np.uint64(32)).astype(np.uint32)
+                    sketches[filled] = [v.tobytes() + high[at:at + min(n_own, SAMPLE)].tobytes()
+                                        for v, at, n_own in zip(values.astype(np.uint8), first, counts[filled])]
                     ends[1:] = np.cumsum((counts > 0) * CHUNKS * WIDTH)
                 yield pa.RecordBatch.from_arrays(
                     [piece["id"], piece["text_key"], pa.array(counts), pa.array(sums[0].view(np.int64)),
@@ -162,7 +192,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
                 .mapInArrow(_similar(shingle, percent), "a long, b long"))
 
-    roots = linked_groups(spark, keyed, confirmed, named.select("node", "sketch").dropDuplicates(["node"]), _within_distance)
+    roots = linked_groups(spark, keyed, confirmed, named.select("node", "sketch").dropDuplicates(["node"]), _possible(percent))
     groups = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = groups.join(least, "root").select("set_a", "set_b", "component_id", F.col("root").alias("component"))

@@ -53,15 +53,17 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
 
 def linked_groups(spark: SparkSession, keyed: DataFrame, confirmed: Callable[[DataFrame], DataFrame],
-                  sketches: DataFrame, close: Callable[[list, list], np.ndarray]) -> DataFrame:
+                  sketches: DataFrame, close: Callable[[list, list, int], np.ndarray]) -> DataFrame:
     """Components of the links between nodes that share a key.
 
-    ``keyed`` has ``key`` and ``node`` (longs); ``confirmed`` keeps the real links of a
+    ``keyed`` has ``key`` and ``node`` (longs) and ``slot``, a number of the kind of key;
+    ``confirmed`` keeps the real links of a
     table of pairs ``a``, ``b``. Nodes are first compared with the smallest node under
     the key. Where a key then still holds nodes of different components, these are
     compared by their ``sketch`` (``sketches`` has one per ``node``) in blocks of bounded
     size. Only pairs that ``close`` finds possible leave a block: it takes the sketches of two
-    blocks and returns a matrix that is true wherever there may be a link. A phrase that
+    blocks and the key's slot, and returns a matrix that is true wherever there may be a
+    link that no other key finds. A phrase that
     many different texts share thus costs comparisons of sketches, but no pairs. Returns
     ``node`` and ``root`` of linked nodes."""
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
@@ -79,7 +81,7 @@ def linked_groups(spark: SparkSession, keyed: DataFrame, confirmed: Callable[[Da
 def _across(spark: SparkSession, met: DataFrame, roots: DataFrame, sketches: DataFrame, close: Callable) -> DataFrame:
     """Possible links between nodes that share a key but no component yet. A key with
     many nodes is cut into blocks of its own; keys with few share a group."""
-    placed = met.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = met.select("key", "slot", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = placed.groupBy("key").agg(F.count("*").alias("members"), F.min("root").alias("least"), F.max("root").alias("most"))
     mixed = materialize(placed.join(sizes.where("least < most").select("key", "members"), "key"), spark, "mixed")
     groups = 1 + mixed.count() // BLOCK
@@ -87,18 +89,19 @@ def _across(spark: SparkSession, met: DataFrame, roots: DataFrame, sketches: Dat
     homes = (mixed.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(groups))).alias("home"),
-                     F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "key", "node", "root")
+                     F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "key", "slot", "node", "root")
              .join(sketches, "node"))
 
     def compare(table: pa.Table) -> pa.Table:
         key, own, node, root = (table[c].to_numpy() for c in ("key", "own", "node", "root"))
+        slot = table["slot"].to_numpy()
         sketch, x, y = table["sketch"].to_pylist(), table["x"][0].as_py(), table["y"][0].as_py()
         order = np.argsort(key, kind="stable")
         found = []
         for same in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
             left, right = same[own[same] == x], same[own[same] == y]
             if len(left) and len(right):
-                i, j = np.nonzero(close([sketch[k] for k in left], [sketch[k] for k in right]) & (root[left][:, None] != root[right]))
+                i, j = np.nonzero(close([sketch[k] for k in left], [sketch[k] for k in right], int(slot[same[0]])) & (root[left][:, None] != root[right]))
                 found.append(np.sort(np.column_stack([node[left[i]], node[right[j]]]), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})

@@ -93,7 +93,7 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, *, id_col: str
         F.min("id").alias("least_id"), F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id()),
         spark, "nodes")
     keyed = materialize(nodes.select("node", "vector").mapInPandas(_keys, "node long, keys array<long>"), spark, "keys") \
-        .select("node", F.explode("keys").alias("key"))
+        .select("node", F.lit(0).alias("slot"), F.explode("keys").alias("key"))
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -107,7 +107,7 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, *, id_col: str
                 .join(nodes.select(F.col("node").alias("b"), F.col("vector").alias("v")), "b")
                 .where(F.size("u") == F.size("v")).mapInPandas(alike, "a long, b long"))
 
-    def close(left: list, right: list) -> np.ndarray:
+    def close(left: list, right: list, slot: int) -> np.ndarray:
         out = np.zeros((len(left), len(right)), bool)
         for width in {len(v) for v in left}:
             i, j = ([k for k, v in enumerate(side) if len(v) == width] for side in (left, right))

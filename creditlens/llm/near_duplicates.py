@@ -29,7 +29,7 @@ from creditlens.session import materialize
 
 CHUNKS, WIDTH, BITS = 8, 4, 20
 #: Smallest shingle hashes kept of each text, to judge pairs before their texts are read.
-SAMPLE = 256
+SAMPLE = 128
 
 _SEEDS = np.random.default_rng(30_011).integers(1, 1 << 32, CHUNKS * WIDTH, dtype=np.uint32) | np.uint32(1)
 
@@ -65,13 +65,21 @@ def _possible(percent: int):
     the whole set of a short text, and a fair sample of a long one's: a pair that is similar
     enough falls five standard deviations below its share less than once in a million."""
 
-    def close(left: list[bytes], right: list[bytes]) -> np.ndarray:
-        size = CHUNKS * WIDTH
-        x, y = (np.frombuffer(b"".join(s[:size] for s in side), np.uint8).reshape(len(side), size) for side in (left, right))
-        same = np.zeros((len(x), len(y)), np.uint8)
-        for k in range(size):
-            same += x[:, k][:, None] == y[:, k]
-        found = same > size - 2 * CHUNKS
+    def close(left: list[bytes], right: list[bytes], slot: int) -> np.ndarray:
+        size = 4 * CHUNKS * WIDTH
+        x, y = (np.frombuffer(b"".join(s[:size] for s in side), np.uint32).reshape(len(side), -1) for side in (left, right))
+        same, found = np.zeros((len(x), len(y)), np.uint8), np.ones((len(x), len(y)), bool)
+        for chunk in range(CHUNKS):
+            agree = np.zeros(same.shape, np.uint8)
+            for k in range(chunk * WIDTH, (chunk + 1) * WIDTH):
+                agree += x[:, k][:, None] == y[:, k]
+            same += agree
+            # A pair that meets under many keys is judged under the first of them only.
+            if chunk < slot // WIDTH:
+                found &= agree < WIDTH - 1
+            elif chunk == slot // WIDTH and slot % WIDTH:
+                found &= agree < WIDTH
+        found &= same > (CHUNKS * WIDTH) - 2 * CHUNKS
         i, j = np.nonzero(found)
         samples = []
         for side in (left, right):
@@ -117,7 +125,7 @@ def _summaries(shingle: int):
                     keys = chunk_keys(values).ravel()
                     high = (hashes >> np.uint64(32)).astype(np.uint32)
                     sketches[filled] = [v.tobytes() + high[at:at + min(n_own, SAMPLE)].tobytes()
-                                        for v, at, n_own in zip(values.astype(np.uint8), first, counts[filled])]
+                                        for v, at, n_own in zip(values.astype(np.uint32), first, counts[filled])]
                     ends[1:] = np.cumsum((counts > 0) * CHUNKS * WIDTH)
                 yield pa.RecordBatch.from_arrays(
                     [piece["id"], piece["text_key"], pa.array(counts), pa.array(sums[0].view(np.int64)),
@@ -179,7 +187,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
     named = (worded.join(shown, [worded.set_a == shown.set_a, worded.set_b == shown.set_b,
                                  worded.id.eqNullSafe(shown.id), worded.text_key == shown.text_key])
              .select("node", "keys", "sketch"))
-    keyed = named.select("node", F.explode("keys").alias("key"))
+    keyed = named.select("node", F.posexplode("keys").alias("slot", "key"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()

@@ -109,3 +109,16 @@ def test_empty_tables(spark, no_docs):
     assert remove_repeated_passages(spark, no_docs).count() == 0
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_duplicate_vectors(spark, none).count() == 0
+
+
+def test_a_common_passage_hides_no_link(spark):
+    """Many made-up texts share most of their words but are no copies; a few pairs among them are."""
+    shared = prose(77, 60)
+    texts = {k: f"{shared} {prose(k, 25)}" for k in range(150)}
+    texts |= {200 + k: texts[k] + " ende" for k in range(0, 150, 10)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sets = {k: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} for k, w in ((k, t.split()) for k, t in texts.items())}
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark, table).collect()}
+    for a in texts:
+        linked = [b for b in texts if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+        assert found[a] == min(linked)

@@ -209,17 +209,19 @@ ONE_HOT_ENCODE_SQL = ("WITH v AS (" + " UNION ALL ".join(
 
 
 def model_input_preparation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full preparation fitted on training rows and applied to every
-    application: median-imputed, standardised numerics and one-hot
-    categoricals as one feature array per row."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.functions import vector_to_array
+    """The full preparation fitted on training rows and applied to every application, as
+    one feature array per row: numbers filled with the exact median and scaled by mean
+    and population std, then an indicator per training category, nulls filled with the
+    most frequent one. Unseen categories give all zeros."""
     train = application_frame(spark, base_dir, "application_train")
     test = application_frame(spark, base_dir, "application_test")
     spec = drop_empty(application_spec(train.columns), train)
-    model = Pipeline(stages=P.linear_prep_stages(spec)).fit(train)
-    both = train.drop(LABEL).unionByName(test)
-    return model.transform(both).select(KEY, vector_to_array("features").alias("features"))
+    fills = P.fit_medians(train, spec.numeric) | P.fit_modes(train, spec.categorical)
+    scale = P.fit_scaler(P.apply_fills(train, fills, []), spec.numeric)
+    filled = P.apply_fills(train.drop(LABEL).unionByName(test), fills, [KEY])
+    scaled = P.apply_scaler(filled, scale, [KEY, *spec.categorical])
+    shown = [F.coalesce(F.col(c) == v, F.lit(False)).cast("double") for c, vs in P.vocabulary(train, spec.categorical).items() for v in vs]
+    return scaled.select(KEY, F.array(*spec.numeric, *shown).alias("features"))
 
 
 # --- classifiers ------------------------------------------------------------------------

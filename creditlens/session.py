@@ -45,7 +45,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         # every task, so it is a valid checkpoint folder here (only here).
         import tempfile
         value = tempfile.mkdtemp(prefix="creditlens-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, value)
         spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
@@ -59,7 +58,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback.rstrip("/")
 

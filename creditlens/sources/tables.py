@@ -77,6 +77,14 @@ def read_csv_catalog(spark: SparkSession, data_dir: str, tables=None,
     return out
 
 
+def stream_source(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file filter for a stream over ``<table>.parquet``, be it one file or a
+    folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path.toString(), "*.parquet") if files.getFileStatus(path).isDirectory() else (base_dir, path.getName())
+
+
 def write_feature_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Save an intermediate feature table as Parquet."""
     df.write.mode(mode).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.session import checkpoint_dir
+from creditlens.sources.tables import stream_source
 
 CREDIT = "sk_id_bureau"
 LATE = ["2", "3", "4", "5"]
@@ -62,7 +63,7 @@ def delinquency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     credit's current state. Progress belongs to the input folder."""
     source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
     root = f"{checkpoint_dir(spark)}/delinquency/{source}"
-    start_monitor(spark, base_dir, "bureau_balance.parquet", f"{root}/output", f"{root}/checkpoint").awaitTermination()
+    start_monitor(spark, *stream_source(spark, base_dir, "bureau_balance"), f"{root}/output", f"{root}/checkpoint").awaitTermination()
     return current_states(spark, f"{root}/output")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.plans.scoring import application_model, application_model_dir, check_columns, score
 from creditlens.session import checkpoint_dir
+from creditlens.sources.tables import stream_source
 
 
 def start_scoring_stream(spark: SparkSession, source_dir: str, file_glob: str, model, spec,
@@ -58,6 +59,6 @@ def stream_score(spark: SparkSession, base_dir: str, sink_dir: str | None = None
     source = hashlib.sha256("\n".join([base_dir.rstrip("/"), model_dir]).encode()).hexdigest()[:16]
     root = f"{checkpoint_dir(spark)}/stream_scores/{source}"
     sink, ckpt = sink_dir or f"{root}/output", checkpoint or f"{root}/checkpoint"
-    query = start_scoring_stream(spark, base_dir, "application_test.parquet", model, spec, sink, ckpt)
+    query = start_scoring_stream(spark, *stream_source(spark, base_dir, "application_test"), model, spec, sink, ckpt)
     query.awaitTermination()
     return spark.read.parquet(sink)

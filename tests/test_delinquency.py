@@ -2,7 +2,7 @@
 
 import pytest
 
-from creditlens.streaming.delinquency import credit_states, current_states, start_monitor
+from creditlens.streaming.delinquency import credit_states, current_states, delinquency_monitor, start_monitor
 
 COLUMNS = "sk_id_bureau bigint, months_balance bigint, status string"
 
@@ -27,3 +27,12 @@ def test_late_and_repeated_files(spark, tmp_path):
 def test_single_row(spark, status, late, worst):
     row = credit_states(spark.createDataFrame([(7, 0, status)], COLUMNS)).first()
     assert tuple(row) == (7, 0, status, late, worst)
+
+
+def test_table_stored_as_a_folder(spark, tmp_path):
+    """Part files of a table are read, also by a monitor that starts again after new ones came."""
+    path = f"{tmp_path}/bureau_balance.parquet"
+    spark.createDataFrame([(1, -2, "0"), (2, -1, "3")], COLUMNS).repartition(2).write.parquet(path)
+    assert delinquency_monitor(spark, str(tmp_path)).count() == 2
+    spark.createDataFrame([(1, -1, "2")], COLUMNS).write.mode("append").parquet(path)
+    assert {(r.sk_id_bureau, r.worst_status) for r in delinquency_monitor(spark, str(tmp_path)).collect()} == {(1, "2"), (2, "3")}

@@ -52,6 +52,25 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
+def spanning_links(left: np.ndarray, right: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """Positions of links between groups 0 to ``n`` - 1 that connect all that the given links
+    connect, without a ring and the heaviest first."""
+    order = np.argsort(-weight, kind="stable")
+    group, everyone, chosen = np.arange(n), np.arange(n), []
+    while len(order := order[group[left[order]] != group[right[order]]]):
+        # Each group takes its best link, and the groups that it joins become one.
+        ends = np.column_stack([group[left[order]], group[right[order]]])
+        own, first = np.unique(ends, return_index=True)
+        parent = everyone.copy()
+        parent[own] = ends[first // 2].sum(axis=1) - own
+        parent = np.where((parent[parent] == everyone) & (everyone < parent), everyone, parent)
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        chosen.append(order[np.unique(first // 2)])
+        group = parent[group]
+    return np.concatenate(chosen) if chosen else np.empty(0, np.int64)
+
+
 def linked_groups(spark: SparkSession, keyed: DataFrame, confirmed: Callable[[DataFrame], DataFrame],
                   sketches: DataFrame, close: Callable[[list, list, int], np.ndarray]) -> DataFrame:
     """Components of the links between nodes that share a key.
@@ -61,27 +80,37 @@ def linked_groups(spark: SparkSession, keyed: DataFrame, confirmed: Callable[[Da
     table of pairs ``a``, ``b``. Nodes are first compared with the smallest node under
     the key. Where a key then still holds nodes of different components, these are
     compared by their ``sketch`` (``sketches`` has one per ``node``) in blocks of bounded
-    size. Only pairs that ``close`` finds possible leave a block: it takes the sketches of two
-    blocks and the key's slot, and returns a matrix that is true wherever there may be a
-    link that no other key finds. A phrase that
-    many different texts share thus costs comparisons of sketches, but no pairs. Returns
-    ``node`` and ``root`` of linked nodes."""
+    size. ``close`` takes the sketches of two blocks and the key's slot, and returns a matrix of
+    expected similarities, zero wherever there is no link that no other key finds.
+
+    Of the possible links of a block, only as many are confirmed as it takes to connect its
+    nodes. If all are real, the others could connect nothing more. Keys for which one
+    was not are compared again, and pass on every possible link between nodes that are still
+    apart. A phrase that many different texts share thus costs comparisons of sketches, but
+    no pairs. Returns ``node`` and ``root`` of linked nodes."""
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     met = materialize(keyed.join(hubs.select("key", "hub"), "key").distinct(), spark, "met")
-    stars = materialize(met.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    tried = materialize(met.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
                         .distinct(), spark, "stars")
-    links = materialize(confirmed(stars), spark, "confirmed")
-    roots = connected_components(spark, links)
-    rest = materialize(_across(spark, met, roots, sketches, close).join(stars, ["a", "b"], "left_anti"), spark, "across")
-    if rest.isEmpty():
-        return roots
-    return connected_components(spark, links.unionByName(confirmed(rest)))
-
-
-def _across(spark: SparkSession, met: DataFrame, roots: DataFrame, sketches: DataFrame, close: Callable) -> DataFrame:
-    """Possible links between nodes that share a key but no component yet. A key with
-    many nodes is cut into blocks of its own; keys with few share a group."""
-    placed = met.select("key", "slot", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = materialize(confirmed(tried), spark, "confirmed")
+    for everything in (False, True):
+        roots = connected_components(spark, links)
+        found = materialize(_across(spark, met, roots, sketches, close, everything), spark, "across")
+        pairs = materialize(found.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), spark, "pairs")
+        real = materialize(confirmed(pairs), spark, "confirmed")
+        links, tried = links.unionByName(real), tried.unionByName(pairs)
+        doubtful = found.join(real, ["a", "b"], "left_anti").select("key").distinct()
+        if everything or doubtful.isEmpty():
+            return connected_components(spark, links)
+        met = met.join(doubtful, "key", "left_semi")
+
+
+def _across(spark: SparkSession, met: DataFrame, roots: DataFrame, sketches: DataFrame, close: Callable,
+            everything: bool) -> DataFrame:
+    """Possible links (``a``, ``b`` and their ``key``) between nodes that share a key but no
+    component yet: all, or enough to connect what they connect. A key with many nodes is cut
+    into blocks of its own; keys with few share a group."""
+    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = placed.groupBy("key").agg(F.count("*").alias("members"), F.min("root").alias("least"), F.max("root").alias("most"))
     mixed = materialize(placed.join(sizes.where("least < most").select("key", "members"), "key"), spark, "mixed")
     groups = 1 + mixed.count() // BLOCK
@@ -89,21 +118,27 @@ def _across(spark: SparkSession, met: DataFrame, roots: DataFrame, sketches: Dat
     homes = (mixed.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(groups))).alias("home"),
-                     F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "key", "slot", "node", "root")
+                     F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "key", "slot", "hub", "node", "root")
              .join(sketches, "node"))
 
     def compare(table: pa.Table) -> pa.Table:
-        key, own, node, root = (table[c].to_numpy() for c in ("key", "own", "node", "root"))
-        slot = table["slot"].to_numpy()
+        key, own, node, hub, slot = (table[c].to_numpy() for c in ("key", "own", "node", "hub", "slot"))
+        names, root = np.unique(table["root"].to_numpy(), return_inverse=True)
         sketch, x, y = table["sketch"].to_pylist(), table["x"][0].as_py(), table["y"][0].as_py()
         order = np.argsort(key, kind="stable")
-        found = []
+        found = [np.empty((0, 3), np.int64)]
         for same in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+            same = same[node[same] != hub[same]]  # compared with all others already
             left, right = same[own[same] == x], same[own[same] == y]
             if len(left) and len(right):
-                i, j = np.nonzero(close([sketch[k] for k in left], [sketch[k] for k in right], int(slot[same[0]])) & (root[left][:, None] != root[right]))
-                found.append(np.sort(np.column_stack([node[left[i]], node[right[j]]]), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return homes.groupBy("home", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+                likely = close([sketch[k] for k in left], [sketch[k] for k in right], int(slot[same[0]]))
+                i, j = np.nonzero((likely > 0) & (root[left][:, None] != root[right]))
+                if not everything:
+                    enough = spanning_links(root[left[i]], root[right[j]], likely[i, j], len(names))
+                    i, j = i[enough], j[enough]
+                ends = np.sort(np.column_stack([node[left[i]], node[right[j]]]), axis=1)
+                found.append(np.column_stack([ends, np.full(len(ends), key[same[0]])]))
+        a, b, keys = np.unique(np.concatenate(found), axis=0).T
+        return pa.table({"a": a, "b": b, "key": keys})
+
+    return homes.groupBy("home", "x", "y").applyInArrow(compare, "a long, b long, key long")

@@ -108,11 +108,12 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, *, id_col: str
                 .where(F.size("u") == F.size("v")).mapInPandas(alike, "a long, b long"))
 
     def close(left: list, right: list, slot: int) -> np.ndarray:
-        out = np.zeros((len(left), len(right)), bool)
+        out = np.zeros((len(left), len(right)))
         for width in {len(v) for v in left}:
             i, j = ([k for k, v in enumerate(side) if len(v) == width] for side in (left, right))
             if j:
-                out[np.ix_(i, j)] = _matrix([left[k] for k in i]) @ _matrix([right[k] for k in j]).T >= cosine - 1e-9
+                cosines = _matrix([left[k] for k in i]) @ _matrix([right[k] for k in j]).T
+                out[np.ix_(i, j)] = np.where(cosines >= cosine - 1e-9, cosines + 2, 0)
         return out
 
     linked = linked_groups(spark, keyed, confirmed, nodes.select("node", F.col("vector").alias("sketch")), close)

@@ -9,10 +9,10 @@ a probability of about one in a million.
 
 Documents with equal sets are one class from the start. Classes that meet are
 first compared with the smallest class under the key. Only where a key still
-holds classes of different components are their signatures compared, in blocks
-that pass on the pairs within the signature distance whose smallest shingle hashes agree. Copies by the thousand, or
-different texts around one common passage, thus never become all pairs, and no
-possible link is left out."""
+holds classes of different components are their signatures and smallest shingle
+hashes compared, in blocks that pass on enough of the possible links to connect
+their classes. Copies by the thousand, or different texts around one common
+passage, thus never become all pairs, and no possible link is left out."""
 
 from __future__ import annotations
 
@@ -60,8 +60,8 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _possible(percent: int):
-    """Whether sketches allow a similarity of ``percent``: signatures that differ in fewer than
-    ``2 * CHUNKS`` values, and enough in common among the smallest shingle hashes. These are
+    """Expected similarities, zero where sketches rule out ``percent``: signatures must differ in fewer
+    than ``2 * CHUNKS`` values, and enough be in common among the smallest shingle hashes. These are
     the whole set of a short text, and a fair sample of a long one's: a pair that is similar
     enough falls five standard deviations below its share less than once in a million."""
 
@@ -81,6 +81,7 @@ def _possible(percent: int):
                 found &= agree < WIDTH
         found &= same > (CHUNKS * WIDTH) - 2 * CHUNKS
         i, j = np.nonzero(found)
+        likely = np.zeros(found.shape, np.float32)
         samples = []
         for side in (left, right):
             least = np.full((len(side), SAMPLE), np.iinfo(np.uint32).max, np.uint32)
@@ -96,8 +97,9 @@ def _possible(percent: int):
             shared = ((both[:, 1:] == both[:, :-1]) & real).sum(axis=1)
             union = ((both <= reach) & (both < np.iinfo(np.uint32).max)).sum(axis=1) - shared
             slack = np.where(reach[:, 0] < np.iinfo(np.uint32).max, 5 * np.sqrt(union * percent * (100 - percent)) / 100, 0)
-            found[i[at:at + 2048], j[at:at + 2048]] = shared + slack + 1e-6 >= union * percent / 100
-        return found
+            possible = shared + slack + 1e-6 >= union * percent / 100
+            likely[i[at:at + 2048], j[at:at + 2048]] = np.where(possible, (shared + 1) / (union + 1), 0)
+        return likely
 
     return close
 

@@ -10,7 +10,7 @@ import pytest
 import zstandard
 
 from creditlens.llm import repeated_passages as passages
-from creditlens.llm.components import connected_components
+from creditlens.llm.components import connected_components, spanning_links
 from creditlens.llm.embedding_duplicates import near_duplicate_vectors
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.repeated_passages import remove_repeated_passages
@@ -122,3 +122,20 @@ def test_a_common_passage_hides_no_link(spark):
     for a in texts:
         linked = [b for b in texts if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
         assert found[a] == min(linked)
+
+
+def test_spanning_links_connect_the_same_groups():
+    rng = np.random.default_rng(8)
+    for n, m in ((1, 0), (2, 1), (30, 20), (200, 5000)):
+        left, right = rng.integers(0, n, (2, m))
+        weight = rng.integers(1, 4, m).astype(float)
+        chosen = spanning_links(left, right, weight, n)
+
+        def groups(places):
+            name = list(range(n))
+            for k in places:
+                old, new = name[left[k]], name[right[k]]
+                name = [new if g == old else g for g in name]
+            return {frozenset(k for k in range(n) if name[k] == g) for g in name}
+
+        assert groups(chosen) == groups(range(m)) and len(chosen) == n - len(groups(range(m)))

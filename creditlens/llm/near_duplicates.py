@@ -28,8 +28,9 @@ from creditlens.llm.components import linked_groups
 from creditlens.session import materialize
 
 CHUNKS, WIDTH, BITS = 8, 4, 20
-#: Smallest shingle hashes kept of each text, to judge pairs before their texts are read.
-SAMPLE = 128
+#: Smallest shingle hashes kept of each text, to judge pairs before their texts are read, and how
+#: many of them are compared first. Most texts have fewer shingles, so their whole sets are compared.
+SAMPLE, FIRST_SAMPLE = 512, 128
 
 _SEEDS = np.random.default_rng(30_011).integers(1, 1 << 32, CHUNKS * WIDTH, dtype=np.uint32) | np.uint32(1)
 
@@ -89,16 +90,19 @@ def _possible(percent: int):
                 own = np.frombuffer(sketch, np.uint32, offset=size)
                 row[:len(own)] = own
             samples.append(least)
-        for at in range(0, len(i), 2048):
-            u, v = samples[0][i[at:at + 2048]], samples[1][j[at:at + 2048]]
-            reach = np.minimum(u[:, -1], v[:, -1])[:, None]  # both samples are complete up to here
-            both = np.sort(np.concatenate([u, v], axis=1), axis=1)
-            real = both[:, 1:] < np.iinfo(np.uint32).max
-            shared = ((both[:, 1:] == both[:, :-1]) & real).sum(axis=1)
-            union = ((both <= reach) & (both < np.iinfo(np.uint32).max)).sum(axis=1) - shared
-            slack = np.where(reach[:, 0] < np.iinfo(np.uint32).max, 5 * np.sqrt(union * percent * (100 - percent)) / 100, 0)
-            possible = shared + slack + 1e-6 >= union * percent / 100
-            likely[i[at:at + 2048], j[at:at + 2048]] = np.where(possible, (shared + 1) / (union + 1), 0)
+        for width in (FIRST_SAMPLE, SAMPLE):
+            for at in range(0, len(i), 2048):
+                rows, columns = i[at:at + 2048], j[at:at + 2048]
+                u, v = samples[0][rows, :width], samples[1][columns, :width]
+                reach = np.minimum(u[:, -1], v[:, -1])[:, None]  # both samples are complete up to here
+                both = np.sort(np.concatenate([u, v], axis=1), axis=1)
+                real = (both <= reach) & (both < np.iinfo(np.uint32).max)
+                shared = ((both[:, 1:] == both[:, :-1]) & real[:, 1:]).sum(axis=1)
+                union = real.sum(axis=1) - shared
+                slack = np.where(reach[:, 0] < np.iinfo(np.uint32).max, 5 * np.sqrt(union * percent * (100 - percent)) / 100, 0)
+                possible = shared + slack + 1e-6 >= union * percent / 100
+                likely[rows, columns] = np.where(possible, (shared + 1) / (union + 1), 0)
+            i, j = np.nonzero(likely)
         return likely
 
     return close

@@ -36,12 +36,13 @@ def credit_states(rows: DataFrame) -> DataFrame:
 
 
 def start_monitor(spark: SparkSession, source_dir: str, file_glob: str, sink_dir: str, checkpoint: str,
-                  files_per_trigger: int = 1):
+                  bytes_per_trigger: int = 64 << 20):
     """Start the monitor on the files present; returns the ``StreamingQuery``. Started
-    again with the same folders it goes on after the last finished batch."""
+    again with the same folders it goes on after the last finished batch. Batches are cut by
+    size, as each one visits the state of every partition: many small files share a batch."""
     schema = "sk_id_bureau bigint, months_balance bigint, status string"
     rows = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+            .option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir))
 
     def append(changed: DataFrame, batch: int) -> None:
         # A batch repeated after a failure adds equal rows, which do no harm.

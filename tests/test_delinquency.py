@@ -23,6 +23,14 @@ def test_late_and_repeated_files(spark, tmp_path):
     assert spark.read.parquet(sink).count() == batches
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    source, sink, progress = [str(tmp_path / n) for n in ("in", "out", "progress")]
+    spark.createDataFrame([(k, -1, "1") for k in range(8)], COLUMNS).repartition(4).write.parquet(source)
+    start_monitor(spark, source, "*.parquet", sink, progress).awaitTermination()
+    assert [r.batch for r in spark.read.parquet(sink).select("batch").distinct().collect()] == [0]
+    assert current_states(spark, sink).count() == 8
+
+
 @pytest.mark.parametrize("status,late,worst", [("1", 0, "1"), ("5", 1, "5"), ("X", 0, None)])
 def test_single_row(spark, status, late, worst):
     row = credit_states(spark.createDataFrame([(7, 0, status)], COLUMNS)).first()

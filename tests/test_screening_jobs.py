@@ -60,3 +60,13 @@ def test_rank_based_jobs_run(spark, sf001):
     assert len(k) == 7 and (k["p_adj"] <= 1).all()
     assert Sc.ranksum_within_segment(spark, sf001).count() > 0
     assert Sc.scaled_box_summary(spark, sf001).count() > 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_box_summary_broadcasts_quartiles_only(spark, sf001):
+    """Joins keep the values in place and send the small table of each group's results."""
+    plan = _plan(Sc.scaled_box_summary(spark, sf001))
+    assert "BuildRight" in plan and "BuildLeft" not in plan

@@ -66,6 +66,12 @@ def _plan(df):
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_ranks_of_every_application_are_not_broadcast(spark, sf001):
+    """Ranks have a row per application and pair of columns, whatever the file size suggests."""
+    joins = [line for line in _plan(Sc.spearman_correlation(spark, sf001)).splitlines() if "(x#" in line or "(y#" in line]
+    assert any("SortMergeJoin" in line for line in joins) and not any("BroadcastHashJoin" in line for line in joins)
+
+
 def test_box_summary_broadcasts_quartiles_only(spark, sf001):
     """Joins keep the values in place and send the small table of each group's results."""
     plan = _plan(Sc.scaled_box_summary(spark, sf001))

@@ -14,25 +14,29 @@ from math import factorial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators.metrics import auc_by_group
 from creditlens.operators.prepare import FeatureSpec
+from creditlens.session import materialize
 
 
-def _permuted(rows: DataFrame, column: str, repeats: int, seed: int, bucket_rows: int, buckets: int) -> DataFrame:
-    """Id, repeat and another row's value of one column. Rows fall into random buckets;
-    inside a bucket, the id order meets a seeded hash order, so only ids and one value
-    are shuffled and no order spans the table."""
-    seeded = [F.lit(seed), F.lit(column), F.col("repeat"), F.col("_id")]
-    keyed = (rows.select("_id", F.col(column).alias("_value"), F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
-             .withColumn("_bucket", F.pmod(F.xxhash64(*seeded), F.lit(buckets))).withColumn("_key", F.xxhash64(F.lit(1), *seeded)))
-    places = [F.row_number().over(Window.partitionBy("repeat", "_bucket").orderBy(*order)) for order in (["_id"], ["_key", "_id"])]
-    placed = keyed.select("repeat", "_bucket", "_id", "_value", places[0].alias("_to"), places[1].alias("_from"))
-    donors = placed.select("repeat", "_bucket", F.col("_from").alias("_to"), F.col("_value").alias(column))
-    return placed.drop("_value", "_from").join(donors, ["repeat", "_bucket", "_to"]).select("_id", "repeat", column)
+def _permuted(rows: DataFrame, features: dict[int, str], repeats: int, seed: int, buckets: int) -> DataFrame:
+    """Id, place in ``x``, repeat and another row's value there, for all given features at
+    once. Rows fall into random buckets; inside a bucket, the id order meets a seeded hash
+    order, so only ids and single values are shuffled and no order spans the table."""
+    cells = [F.struct(F.lit(k).alias("place"), F.lit(name).alias("feature"), F.col("x")[k].alias("_own")) for k, name in features.items()]
+    seeded = [F.lit(seed), F.col("feature"), F.col("repeat"), F.col("_id")]
+    keyed = (rows.select("_id", F.inline(F.array(*cells))).withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+             .select("place", "repeat", "_id", "_own", F.pmod(F.xxhash64(*seeded), F.lit(buckets)).alias("_bucket"),
+                     F.xxhash64(F.lit(1), *seeded).alias("_key")))
+    bucket = Window.partitionBy("place", "repeat", "_bucket")
+    whole = bucket.orderBy("_key", "_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (keyed.withColumn("_to", F.row_number().over(bucket.orderBy("_id")))
+            .withColumn("_dealt", F.collect_list("_own").over(whole))
+            .select("_id", "place", "repeat", F.col("_dealt")[F.col("_to") - 1].alias("value")))
 
 
 def permutation_importance(model: PipelineModel, rows: DataFrame, spec: FeatureSpec,
@@ -40,24 +44,30 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, spec: FeatureS
                            seed: int = 42, bucket_rows: int = 64) -> DataFrame:
     """ROC AUC lost per feature when it is shuffled: mean and population
     std over the repeats, ranked by mean descending. Features that the model does not
-    use cannot lose anything and are not scored."""
-    rows = rows.withColumn("_id", F.col(id_col))
-    buckets = max(1, rows.count() // bucket_rows)
+    use cannot lose anything and are not scored.
+
+    Rows are prepared once; all features and repeats are shuffled and scored together."""
+    spark, trees = rows.sparkSession, model.stages[-1]
+    prepared = PipelineModel(model.stages[:-1]).transform(rows)
+    rows = materialize(prepared.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"), vector_to_array("features").alias("x")),
+                       spark, "permutation-rows")
 
     def aucs(df: DataFrame, *keys: str) -> DataFrame:
-        scored = model.transform(df).withColumn("_p", vector_to_array("probability")[1])
-        return auc_by_group(scored, "_p", label_col, list(keys))
+        scored = trees.transform(df.withColumn("features", array_to_vector("x")))
+        scored = materialize(scored.select(*keys, "_label", vector_to_array("probability")[1].alias("_p")), spark, "permutation-scores")
+        return auc_by_group(scored, "_p", "_label", list(keys))
 
     whole = aucs(rows.withColumn("_g", F.lit(0)), "_g").first()["roc_auc"]
-    used = model.stages[-1].featureImportances.toArray()
-    found = []
-    for column, gain in zip(spec.columns(), used):
-        if gain > 0:
-            shuffled = rows.drop(column).join(_permuted(rows, column, repeats, seed, bucket_rows, buckets), "_id")
-            found += [(column, whole - r["roc_auc"]) for r in aucs(shuffled, "repeat").collect()]
-        else:
-            found.append((column, 0.0))
-    out = rows.sparkSession.createDataFrame(found, "feature string, lost double").groupBy("feature").agg(
+    names = spec.columns()
+    used = {k: names[k] for k, gain in enumerate(trees.featureImportances.toArray()) if gain > 0}
+    found = [(name, 0.0) for k, name in enumerate(names) if k not in used]
+    if used:
+        # A row meets a value for each feature and repeat: too many for the planner's guess.
+        other = _permuted(rows, used, repeats, seed, max(1, rows.count() // bucket_rows))
+        x = F.concat(F.slice("x", F.lit(1), F.col("place")), F.array("value"), F.slice("x", F.col("place") + 2, F.lit(len(names))))
+        shuffled = rows.hint("merge").join(other, "_id").withColumn("x", x)
+        found += [(names[r["place"]], whole - r["roc_auc"]) for r in aucs(shuffled, "place", "repeat").collect()]
+    out = spark.createDataFrame(found, "feature string, lost double").groupBy("feature").agg(
         F.avg("lost").alias("mean"), F.stddev_pop("lost").alias("std"))
     w = Window.orderBy(F.desc("mean"), F.asc("feature"))
     return out.withColumn("rank", F.row_number().over(w).cast("bigint"))

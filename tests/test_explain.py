@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from creditlens.operators import models as Mo
-from creditlens.operators.explain import permutation_importance, shapley_values, tree_nodes
+from creditlens.operators.explain import _permuted, permutation_importance, shapley_values, tree_nodes
 from creditlens.operators.prepare import FeatureSpec
 from creditlens.plans import validation as V
 
@@ -62,3 +62,26 @@ def test_permutation_importance(fitted):
     found = permutation_importance(model, train, spec, "sk_id_curr", "target", 3).toPandas().set_index("feature")
     assert set(found.index) == set(spec.columns()) and sorted(found["rank"]) == list(range(1, 7))
     assert found["mean"].max() > 0.02 and found["std"].min() >= 0
+
+
+def test_permutation_importance_scores_all_features_together(spark, sf001, fitted):
+    """Five more features need no more jobs."""
+    train, spec, model = fitted
+    one = FeatureSpec(["ext_source_2"])
+    small = Mo.fit(Mo.boosted_trees(one, max_iter=2, feature_fraction="all"), train)
+    jobs = []
+    for name, fit, some in (("one", small, one), ("six", model, spec)):
+        spark.sparkContext.setJobGroup(f"importance-{name}", name)
+        permutation_importance(fit, train, some, "sk_id_curr", "target", 2).collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"importance-{name}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[0] and jobs[1] <= jobs[0] + 5
+
+
+def test_each_feature_is_dealt_out_anew(spark):
+    rows = spark.range(500).selectExpr("id AS _id", "array(id * 1.0D, id % 7 * 1.0D, -1.0D) AS x")
+    found = _permuted(rows, {0: "a", 1: "b"}, 2, 42, 8).toPandas()
+    for (place, repeat), part in found.groupby(["place", "repeat"]):
+        own = part._id if place == 0 else part._id % 7
+        assert sorted(part._id) == list(range(500)) and sorted(part.value) == sorted(own) and (part.value != own).mean() > 0.7
+    assert len(found) == 2000

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+
+from creditlens.session import small_batches
 
 #: Text bytes handled at once (a longer document is a piece of its own).
 PIECE_BYTES = 1 << 20
@@ -57,15 +58,6 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python in batches of about 8 MB, where the session
-    still has the default limits, which count rows and so let long texts fill memory."""
-    for name, default, value in (("maxRecordsPerBatch", "10000", "2000"), ("maxBytesPerBatch", "67108864b", "8m")):
-        name = f"spark.sql.execution.arrow.{name}"
-        if spark.conf.get(name, default) == default:
-            spark.conf.set(name, value)
-
-
 def pieces(batch: pa.RecordBatch, column: str, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``PIECE_BYTES`` text bytes and at most
     ``rows`` rows, whole rows each."""

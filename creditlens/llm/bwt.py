@@ -20,30 +20,28 @@ def transform(strings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The transform of at most MOST_STRINGS zero-padded rows of up to 100 bytes.
     Equal suffixes keep the order of their rows."""
     n, width = strings.shape
-    step = 8
-    padded = np.zeros((n, width + step), np.uint8)
+    step, bits = 5, np.uint64(21)
+    padded = np.zeros((n, width + 8), np.uint8)
     padded[:, :width] = strings
-    windows = np.lib.stride_tricks.sliding_window_view(padded, step, axis=1)
-    keys = np.ascontiguousarray(windows).view(">u8").reshape(-1).astype(np.uint64)
-    place, bits = np.arange(len(keys), dtype=np.uint64), np.uint64(21)
-    order = np.argsort(keys)
-    ranks = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0).astype(np.uint64)
+    windows = np.lib.stride_tricks.sliding_window_view(padded, 8, axis=1)
+    place = np.flatnonzero(np.arange(width + 1) <= lengths[:, None]).astype(np.uint64)
+    first = np.ascontiguousarray(windows).view(">u8").reshape(-1)[place].astype(np.uint64) >> np.uint64(24)
+    # Sorting a key together with its place is several times faster than an argsort.
+    keys = np.sort((first << bits) | place)
     while True:
-        rank = np.empty(len(keys), np.uint64)
-        rank[order] = ranks
-        pairs = (rank << bits).reshape(n, -1)
-        if step < width:
-            pairs[:, :-step] |= rank.reshape(n, -1)[:, step:]
-        keys = np.sort((pairs.ravel() << bits) | place)
         order = (keys & np.uint64((1 << 21) - 1)).astype(np.int64)
         if step >= width:
             break
-        ranks = np.cumsum(np.diff(keys >> bits, prepend=keys[:1] >> bits) != 0).astype(np.uint64)
+        keys >>= bits
+        rank = np.zeros((n, width + 1), np.uint64)
+        rank.ravel()[order] = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
+        pairs = rank << bits
+        pairs[:, :-step] |= rank[:, step:]
+        keys = np.sort((pairs.ravel()[place] << bits) | place)
         step *= 2
-    real = (np.arange(width + 1) <= lengths[:, None]).ravel()[order]
     before = np.zeros((n, width + 1), np.uint8)
     before[:, 1:] = strings
-    return before.ravel()[order[real]]
+    return before.ravel()[order]
 
 
 def backward_steps(transformed: np.ndarray) -> np.ndarray:
@@ -56,7 +54,8 @@ def backward_steps(transformed: np.ndarray) -> np.ndarray:
 def merge(transforms: list[np.ndarray], lengths: list[np.ndarray], depth: int) -> np.ndarray:
     """Merge transforms of strings of the given lengths down to ``depth`` bytes, four at
     a time. Returns strings x offsets: the interval of the suffix from that offset, -1
-    where it is shorter than ``depth``. Suffixes in one interval share ``depth`` bytes."""
+    where it is shorter than ``depth`` or shares that many bytes with no other. Suffixes in
+    one interval share ``depth`` bytes."""
     before = np.concatenate(transforms)
     starts = np.cumsum([0, *map(len, transforms)])[:-1]
     steps = np.concatenate([backward_steps(t) + np.int32(at) for t, at in zip(transforms, starts)])
@@ -75,18 +74,21 @@ def merge(transforms: list[np.ndarray], lengths: list[np.ndarray], depth: int) -
     order = np.argsort(rows)
     rows, cells, interval = rows[order], cells[order], np.zeros(len(rows), np.int32)
     place = np.arange(len(rows), dtype=np.uint64)
-    for n in (depth % 4, 4):
-        code, longer = np.zeros(len(before), np.uint64), np.arange(len(before), dtype=np.int32)
-        for k in range(n):
-            code |= before[longer].astype(np.uint64) << np.uint64(32 + 8 * k)
-            longer = steps[longer]
-        for _ in range(depth // 4 if n == 4 else n > 0):
-            keys = np.sort(code[rows] | place)  # stable: equal bytes keep their places' order
+    code, longer = before.astype(np.uint64) << np.uint64(32), steps
+    for n in (1, 2, 4):
+        if n > 1:
+            code |= (code[longer] >> np.uint64(32)) << np.uint64(32 + 4 * n)
+            longer = longer[longer]
+        for _ in range(depth // 4 if n == 4 else depth // n % 2):
+            keys = np.sort(code[rows] | place[:len(rows)])  # stable: equal bytes keep their places' order
             order = keys.astype(np.uint32)
             keys >>= np.uint64(32)
             rows, cells, interval = longer[rows[order]], cells[order], interval[order]
             split = np.ones(len(rows), bool)
             split[1:] = (keys[1:] != keys[:-1]) | (interval[1:] != interval[:-1])
             interval = np.cumsum(split, dtype=np.int32)
+            # What is alone in its interval stays alone and needs no further bytes.
+            shared = ~(split & np.append(split[1:], True))
+            rows, cells, interval = rows[shared], cells[shared], interval[shared]
     out.ravel()[cells] = interval
     return out

@@ -2,9 +2,9 @@
 
 The corpus is cut into shards. Every 50-byte string holds an anchor: the 20-byte
 string in it with the smallest hash. Shards first learn which of their anchors
-occur elsewhere, by exchanging hashes in buckets. Around these anchors lies all
-text that can be repeated. Each shard sends it, once per wording, as one
-Burrows-Wheeler transform per bucket, and a bucket merges its transforms
+occur elsewhere, by exchanging hashes in buckets. Only 50-byte strings with these
+anchors can be repeated. Each shard sends the text that such strings cover, once per
+wording, as one Burrows-Wheeler transform per bucket, and a bucket merges its transforms
 (see `creditlens.llm.bwt`). Intervals that share 50 bytes are the repeats.
 
 An anchor in a common phrase can have as many wordings as there are documents.
@@ -30,7 +30,9 @@ from creditlens.session import materialize
 LENGTH, GRAM = 50, 20
 AROUND = LENGTH - GRAM
 WIDTH = GRAM + 2 * AROUND
-#: Buckets per shard.
+#: Text bytes of a shard, about. Every shard writes to every bucket, so few large ones need fewer messages.
+SHARD_BYTES = 16 << 20
+#: Buckets of text per shard.
 SPREAD = 4
 #: Places of one anchor whose surroundings one bucket merges, about.
 CROWD = 20_000
@@ -38,6 +40,7 @@ CROWD = 20_000
 _NOTES = np.uint64(63)
 
 _VALUES = np.random.default_rng(50_021).integers(1, 1 << 63, 256, dtype=np.uint64)
+_NO_ANCHORS = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
 _SHARD = "ids array<long>, ends array<long>, packed binary"
 
 
@@ -50,22 +53,23 @@ def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
     return best(out[:len(out) - (width - reach)], out[width - reach:]) if width > reach else out
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of all anchors in texts that lie end to end, found in pieces
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All anchors in texts that lie end to end: their hashes, and the first byte and the
+    byte after the last that the strings with this anchor cover. They are found in pieces
     of whole texts that keep the work arrays small."""
     found, begin = [], 0
     while begin < len(data):
         within = ends[(ends > begin) & (ends <= begin + ta.PIECE_BYTES)]
         end = int(within[-1] if len(within) else ends[ends > begin][0])
-        at, hashes = _anchors(data[begin:end], ends[(ends > begin) & (ends <= end)] - begin)
-        found.append((at + begin, hashes))
+        hashes, low, high = _anchors(data[begin:end], ends[(ends > begin) & (ends <= end)] - begin)
+        found.append((hashes, low + begin, high + begin))
         begin = end
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
+    return tuple(map(np.concatenate, zip(*found))) if found else _NO_ANCHORS
 
 
-def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return _NO_ANCHORS
     power, inverse = ta.powers(len(data))
     sums = np.append(np.uint64(0), np.cumsum(_VALUES[data] * power, dtype=np.uint64))
     grams = ta.mix((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1]) | _NOTES
@@ -77,7 +81,10 @@ def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     padded = np.zeros(len(least) + 2 * AROUND, np.uint64)
     padded[AROUND:AROUND + len(least)] = least
     at = np.flatnonzero(_slide(padded, AROUND + 1, np.maximum)[:len(grams)] == grams)
-    return at, grams[at]
+    # The strings with one anchor start side by side.
+    own = np.lib.stride_tricks.sliding_window_view(padded, AROUND + 1)[at] == grams[at, None]
+    low = at - AROUND + own.argmax(axis=1)
+    return grams[at], low, low + own.sum(axis=1) - 1 + LENGTH
 
 
 def _runs(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -99,11 +106,24 @@ class Shard:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, ends, held, size = [], [], [], 0
+
+    def shard() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([ids], pa.list_(pa.int64())), pa.array([np.concatenate(ends)], pa.list_(pa.int64())),
+             pa.array([zstandard.compress(b"".join(held), 1)], pa.binary())], ["ids", "ends", "packed"])
+
     for batch in batches:
         data, offsets = ta.text_bytes(batch["text"])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([batch["id"].to_pylist()], pa.list_(pa.int64())), pa.array([offsets[1:]], pa.list_(pa.int64())),
-             pa.array([zstandard.compress(data.tobytes(), 1)], pa.binary())], ["ids", "ends", "packed"])
+        if size and size + len(data) > SHARD_BYTES:
+            yield shard()
+            ids, ends, held, size = [], [], [], 0
+        ids += batch["id"].to_pylist()
+        ends.append(offsets[1:] + size)
+        held.append(data.tobytes())
+        size += len(data)
+    if ids:
+        yield shard()
 
 
 def _ask(n_buckets: int):
@@ -114,8 +134,8 @@ def _ask(n_buckets: int):
         for batch in batches:
             for row in range(len(batch)):
                 shard = Shard(batch, row)
-                at, found = anchors(shard.data, shard.ends)
-                text = np.searchsorted(shard.ends, at, "right")
+                found, low, _ = anchors(shard.data, shard.ends)
+                text = np.searchsorted(shard.ends, low, "right")
                 order = np.argsort(found, kind="stable")
                 found, text = found[order], text[order]
                 first = np.flatnonzero(np.diff(found, prepend=np.uint64(0)))
@@ -193,20 +213,17 @@ def _send(n_buckets: int):
         for batch in batches:
             for row in range(len(batch)):
                 shard, number = Shard(batch, row), batch["shard"][row].as_py()
-                asked = np.sort(np.frombuffer(b"".join(batch["hashes"][row].as_py()), np.uint64))
-                at, found = anchors(shard.data, shard.ends)
-                if not len(asked) or not len(at):
+                asked = np.sort(np.frombuffer(b"".join(batch["hashes"][row].as_py() or []), np.uint64))
+                found, low, high = anchors(shard.data, shard.ends)
+                if not len(asked) or not len(found):
                     continue
                 answer = asked[np.minimum(np.searchsorted(asked, found - np.uint64(1)), len(asked) - 1)]
                 near = answer | np.uint64(1) == found
-                at, found, crowded = at[near], found[near], answer[near] != found[near]
-                text = np.searchsorted(shard.ends, at, "right")
-                low = np.maximum(at - AROUND, np.append(0, shard.ends)[text])
-                high = np.minimum(at + GRAM + AROUND, shard.ends[text])
+                found, low, high, crowded = found[near], low[near], high[near], answer[near] != found[near]
                 padded = np.append(shard.data + np.uint8(1), np.zeros(WIDTH, np.uint8))
                 strings = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[low]
                 strings[np.arange(WIDTH) >= (high - low)[:, None]] = 0
-                docs = shard.order[text]
+                docs = shard.order[np.searchsorted(shard.ends, low, "right")]
                 own, later = _earliest(strings, docs, low)
                 many, own = own[crowded[own]], own[~crowded[own]]
 
@@ -302,11 +319,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, *, id_col: st
     ta.small_batches(spark)
     shards = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                          .mapInArrow(_pack, _SHARD).withColumn("shard", F.monotonically_increasing_id()), spark, "shards")
-    n_buckets = SPREAD * max(1, shards.count())
-    questions = shards.mapInArrow(_ask(n_buckets), "bucket long, shard long, hashes binary")
+    n_shards = max(1, shards.count())
+    n_buckets = SPREAD * n_shards
+    questions = shards.mapInArrow(_ask(n_shards), "bucket long, shard long, hashes binary")
     answers = (questions.groupBy("bucket").applyInArrow(_answer(crowd), "shard long, hashes binary")
                .groupBy("shard").agg(F.collect_list("hashes").alias("hashes")))
-    settled = (shards.join(answers, "shard").mapInArrow(_send(n_buckets), _MESSAGE)
+    # Both joins are left ones, so that the texts are shuffled once for the two.
+    settled = (shards.join(answers, "shard", "left").mapInArrow(_send(n_buckets), _MESSAGE)
                .groupBy("bucket").applyInArrow(_settle(n_buckets), "shard long, spans binary")
                .groupBy("shard").agg(F.collect_list("spans").alias("spans")))
     return (shards.join(settled, "shard", "left").select("ids", "ends", "packed", "spans")

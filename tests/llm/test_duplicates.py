@@ -72,6 +72,26 @@ def test_repeated_passages(spark, docs, texts, crowd):
             assert r.n_removed == r.n_bytes  # document 12 has the same text
 
 
+def test_anchors_cover_every_string_about_once():
+    made_up = [prose(1, 400), "ab" * 200, "x" * 49, "", prose(2, 300)]
+    data = np.frombuffer("".join(made_up).encode(), np.uint8)
+    ends = np.cumsum([len(t.encode()) for t in made_up])
+    hashes, low, high = passages.anchors(data, ends)
+    covered = np.zeros(len(data), int)
+    for begin, end in zip(low, high):
+        covered[begin:end - 49] += 1
+    whole = np.concatenate([np.arange(e - len(t.encode()), e) <= e - 50 for t, e in zip(made_up, ends)])
+    assert ((covered > 0) == whole).all()
+    assert covered[:ends[0]].sum() < 1.05 * whole[:ends[0]].sum()
+
+
+def test_small_batches_share_a_shard():
+    """The number of messages grows with the square of the number of shards."""
+    batches = [pa.RecordBatch.from_pydict({"id": [k, k + 1], "text": [f"made up {k}", None]}) for k in range(0, 40, 2)]
+    shard, = passages._pack(iter(batches))
+    assert shard["ids"][0].as_py() == list(range(40)) and len(shard["ends"][0]) == 40
+
+
 def test_a_common_phrase_is_dealt_out():
     """No bucket gets more than a small part of the text around a phrase in all documents."""
     made_up = [f"{prose(k, 12)} all rights reserved by the authors {prose(k + 500, 12)}" for k in range(400)]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,12 +36,11 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()  # what earlier work left in this worker
         model = word_tokenizer(tokenizer)
-        end = np.array([end_id], model.dtype).tobytes()
+        end = pa.scalar(np.array([end_id], model.dtype).tobytes(), pa.binary())
         for batch in batches:
             for piece in ta.pieces(batch, "text"):
-                texts = piece["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [piece["id"], pa.array([t + end for t in model.encode(texts)], pa.binary())], ["id", "tokens"])
+                tokens = pc.binary_join_element_wise(model.encode(piece["text"]), end, pa.scalar(b"", pa.binary()))
+                yield pa.RecordBatch.from_arrays([piece["id"], tokens], ["id", "tokens"])
 
     return docs.mapInArrow(run, "id long, tokens binary")
 

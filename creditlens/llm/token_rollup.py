@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, text_col: str = "text") ->
         model = word_tokenizer(tokenizer)
         for batch in batches:
             for piece in ta.pieces(batch, text_col):
-                texts = piece[text_col].cast(pa.large_binary()).fill_null(b"").to_pylist()
-                counts = [len(t) // model.dtype.itemsize for t in model.encode(texts)]
-                yield pa.RecordBatch.from_arrays([*(piece[f.name] for f in kept), pa.array(counts, pa.int64())],
+                counts = pc.divide(pc.binary_length(model.encode(piece[text_col])).cast(pa.int64()), model.dtype.itemsize)
+                yield pa.RecordBatch.from_arrays([*(piece[f.name] for f in kept), counts],
                                                  [*(f.name for f in kept), "tokens"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "tokens long"])

@@ -2,8 +2,10 @@
 small invented rows."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditlens.llm.compression_quality import score_quality
@@ -14,6 +16,7 @@ from creditlens.llm.line_spread import drop_boilerplate
 from creditlens.llm.source_mix import mix_sources
 from creditlens.llm.token_files import read_token_files, write_token_files
 from creditlens.llm.token_rollup import commit_changes, token_totals
+from creditlens.llm.tokens import WordTokenizer
 from creditlens.session import scratch_path
 from tests.llm.conftest import prose
 
@@ -121,6 +124,23 @@ def test_token_files(spark, docs, texts, no_docs):
             start += len(ids)
 
 
+def test_tokenizer_encodes_a_word_once():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model, whole = WordTokenizer(path), Tokenizer.from_file(path)
+    # Texts made up for the test: signs that look like letters, marks, special tokens, all kinds of white space.
+    signs = [*"aIé×÷ÿµªİΣ;.,:!?|*$)\"'“… \n\t\x0b\xa0\u0327-<=0½漢", "'s", "<|endoftext|>", "...", "é,"]
+    rng = random.Random(7)
+    texts = ["dropped", None, "", *("".join(rng.choices(signs, k=20)) for _ in range(3000))]
+    found = model.encode(pa.array(texts).slice(1)).to_pylist()
+    for text, ids in zip(texts[1:], found, strict=True):
+        assert np.frombuffer(ids, model.dtype).tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
+
+    model = WordTokenizer(path)
+    model.encode(pa.array([" Torvel torvel, TORVEL! torvel.", " torvel;\ntorvel"]))
+    assert sorted(model._words) == [" torvel", "!", ",", ".", ";"]
+
+
 def test_token_rollup(spark):
     schema = "source string, lang string, version string, change string, tokens long, old_tokens long"
     first = [("a", "x", "v1", "insert", 10, None), ("a", "x", "v1", "insert", 5, None), (None, "x", "v1", "insert", None, None)]
